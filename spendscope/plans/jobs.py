@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.operators import advice as adv
 from spendscope.operators import anomalies as anom
+from spendscope.operators import categorize as cat
 from spendscope.operators import forecast as fc
+from spendscope.operators import ledger as led
 from spendscope.operators import spending as sp
 from spendscope.plans.analysis import Analysis
 from spendscope.plans.store import TableStore
-from spendscope.sources.tables import read_ledger, read_profiles
+from spendscope.sources.tables import read_ledger, read_profiles, read_rules
 
 
 def _analysis(spark: SparkSession, folder: str, with_profiles: bool = True) -> Analysis:
@@ -190,3 +192,26 @@ def category_forecast_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return fc.forecast_backtest(_analysis(spark, folder, False).indexed)
+
+
+# -- ledger hygiene and categories -------------------------------------------
+
+
+def dedupe_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Current version of every transaction, published as the current-ledger table."""
+    current = led.dedupe_ledger(read_ledger(spark, folder))
+    return TableStore.for_session(spark).publish(current, "ledger_current")
+
+
+def ledger_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return led.ledger_quality_checks(read_ledger(spark, folder))
+
+
+def profile_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return led.profile_validation(read_profiles(spark, folder), read_ledger(spark, folder))
+
+
+def categorize_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule labels for every delivery, published as a table."""
+    labels = cat.categorize_transactions(read_ledger(spark, folder), read_rules(spark, folder))
+    return TableStore.for_session(spark).publish(labels, "transaction_labels")
