@@ -17,9 +17,11 @@ from spendscope.operators import categorize as cat
 from spendscope.operators import forecast as fc
 from spendscope.operators import ledger as led
 from spendscope.operators import spending as sp
+from spendscope.plans import ingest
 from spendscope.plans.analysis import Analysis
 from spendscope.plans.store import TableStore
-from spendscope.sources.tables import read_ledger, read_profiles, read_rules
+from spendscope.sources import uploads as upl
+from spendscope.sources.tables import read_ledger, read_profiles, read_rules, read_uploads
 
 
 def _analysis(spark: SparkSession, folder: str, with_profiles: bool = True) -> Analysis:
@@ -215,3 +217,33 @@ def categorize_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Rule labels for every delivery, published as a table."""
     labels = cat.categorize_transactions(read_ledger(spark, folder), read_rules(spark, folder))
     return TableStore.for_session(spark).publish(labels, "transaction_labels")
+
+
+# -- uploaded expense files --------------------------------------------------
+
+
+def validate_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict for every uploaded file, published as a table."""
+    verdicts = upl.validate_uploads(read_uploads(spark, folder))
+    return TableStore.for_session(spark).publish(verdicts, "upload_verdicts")
+
+
+def load_expense_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of every accepted upload; new ones are appended to the uploaded-ledger table.
+
+    Rejected uploads go to a quarantine table with their message.  Both tables
+    only ever receive uploads they do not hold yet, and a batch becomes
+    visible only when it is complete, so a rerun after a stop loads no upload
+    twice.
+    """
+    store = TableStore.for_session(spark)
+    parsed = upl.parse_uploads(read_uploads(spark, folder))
+    rows = upl.upload_rows(parsed)
+    ingest.append_new_uploads(store, rows, parsed)
+    return rows.drop("uploaded_at")
+
+
+def replace_account_ledgers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with each uploading account's transactions replaced by its latest accepted upload."""
+    merged = ingest.replace_account_ledgers(read_ledger(spark, folder), upl.parse_uploads(read_uploads(spark, folder)))
+    return TableStore.for_session(spark).publish(merged, "ledger_merged")
