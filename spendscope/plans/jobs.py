@@ -10,18 +10,21 @@ copy, so downstream work reads a short lineage from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendscope.operators import advice as adv
 from spendscope.operators import anomalies as anom
 from spendscope.operators import categorize as cat
 from spendscope.operators import forecast as fc
 from spendscope.operators import ledger as led
+from spendscope.operators import reports as rep
 from spendscope.operators import spending as sp
 from spendscope.plans import ingest
 from spendscope.plans.analysis import Analysis
 from spendscope.plans.store import TableStore
+from spendscope.sources import report_files as files
 from spendscope.sources import uploads as upl
-from spendscope.sources.tables import read_ledger, read_profiles, read_rules, read_uploads
+from spendscope.sources.tables import read_ledger, read_profiles, read_questions, read_rules, read_uploads
 
 
 def _analysis(spark: SparkSession, folder: str, with_profiles: bool = True) -> Analysis:
@@ -247,3 +250,79 @@ def replace_account_ledgers(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger with each uploading account's transactions replaced by its latest accepted upload."""
     merged = ingest.replace_account_ledgers(read_ledger(spark, folder), upl.parse_uploads(read_uploads(spark, folder)))
     return TableStore.for_session(spark).publish(merged, "ledger_merged")
+
+
+# -- combined results and text -----------------------------------------------
+
+REQUIRED_LEDGER_COLUMNS = ("amount", "category", "date", "description")
+
+
+def check_ledger(ledger: DataFrame) -> None:
+    """Fail like an upload verdict when the ledger lacks a required column or has no rows."""
+    missing = sorted(set(REQUIRED_LEDGER_COLUMNS) - set(ledger.columns))
+    if missing:
+        raise ValueError("Missing required columns: " + ", ".join(missing))
+    if ledger.isEmpty():
+        raise ValueError("File contains no data rows.")
+
+
+def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.kpi_scorecard(_analysis(spark, folder))
+
+
+def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the ledger, run every stage for every account, and publish the combined table.
+
+    The shared aggregate is published first, so every stage reads it back from
+    storage rather than carrying the ledger scan in its lineage.
+    """
+    ledger = read_ledger(spark, folder)
+    check_ledger(ledger)
+    store = TableStore.for_session(spark)
+    totals = store.publish(sp.account_month_category_totals(ledger), "account_month_category_totals")
+    analysis = Analysis(ledger, read_profiles(spark, folder), totals=totals)
+    return store.publish(rep.full_analysis(analysis), "full_analysis")
+
+
+def most_active_account(ledger: DataFrame) -> int:
+    """The account with the most ledger rows (smallest id on a tie)."""
+    counts = ledger.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.orderBy(F.desc("n"), "account_id").first()["account_id"]
+
+
+def analyze_one_account(spark: SparkSession, folder: str, account_id: int | None = None) -> DataFrame:
+    """The full analysis of one account (by default the most active one), from its rows alone."""
+    ledger = read_ledger(spark, folder)
+    account = most_active_account(ledger) if account_id is None else account_id
+    return rep.analyze_one_account(ledger, read_profiles(spark, folder), account)
+
+
+def expense_digest(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.expense_digest(_analysis(spark, folder, False))
+
+
+def budget_digest(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.budget_digest(_analysis(spark, folder))
+
+
+def advice_digest(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.advice_digest(_analysis(spark, folder))
+
+
+def forecast_digest(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.forecast_digest(_analysis(spark, folder, False))
+
+
+def executive_report(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.executive_report(_analysis(spark, folder))
+
+
+def export_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every executive report as text under a new folder version, and read them back."""
+    reports = rep.executive_report(_analysis(spark, folder))
+    path = TableStore.for_session(spark).publish_with("exported_reports", lambda p: files.write_reports(reports, p))
+    return files.read_reports(spark, path)
+
+
+def question_context(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.question_context(_analysis(spark, folder), read_questions(spark, folder))

@@ -61,13 +61,22 @@ class TableStore:
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new current version of ``name`` and return it read back."""
+
+        def write(path: str) -> None:
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
+
+        return self.spark.read.parquet(self.publish_with(name, write))
+
+    def publish_with(self, name: str, write) -> str:
+        """Publish a version written by ``write(path)``, any format; returns the version's folder."""
         version = _new_version()
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path(name)}/data/version={version}")
+        path = f"{self.path(name)}/data/version={version}"
+        write(path)
         self._commit(name, version)
-        return self.spark.read.parquet(f"{self.path(name)}/data/version={version}")
+        return path
 
     def current_version(self, name: str) -> int | None:
         commits = self._committed(name)
