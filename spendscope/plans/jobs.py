@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendscope.operators import advice as adv
 from spendscope.operators import anomalies as anom
 from spendscope.operators import categorize as cat
+from spendscope.operators import classifier as clf
 from spendscope.operators import forecast as fc
 from spendscope.operators import ledger as led
 from spendscope.operators import reports as rep
@@ -326,3 +327,24 @@ def export_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def question_context(spark: SparkSession, folder: str) -> DataFrame:
     return rep.question_context(_analysis(spark, folder), read_questions(spark, folder))
+
+
+# -- learned categories ------------------------------------------------------
+
+
+def learn_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the transaction categorizer, save it, record its held-out accuracy, and label every delivery.
+
+    Features are published once and read back, so fitting, scoring and
+    measuring do not repeat the ledger's deduplication.
+    """
+    store = TableStore.for_session(spark)
+    features = store.publish(clf.deliveries_with_text(read_ledger(spark, folder)), "classifier_features")
+    model = clf.fit_classifier(features)
+    store.publish_with("category_classifier", lambda path: model.write().save(path))
+    predictions = clf.predict(model, features)
+    accuracy, n = clf.heldout_accuracy(predictions)
+    metrics = spark.createDataFrame([(accuracy, n)], "heldout_accuracy double, heldout_rows long")
+    store.publish(metrics.withColumn("measured_at", F.localtimestamp()), "classifier_metrics")
+    labels = predictions.select("txn_id", "loaded_at", "account_id", "predicted_category")
+    return store.publish(labels, "learned_labels")

@@ -54,31 +54,3 @@ def work_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for pandas UDFs), once per application.
-
-    When the package is not installed on the executors, a zip of it is
-    distributed with ``addPyFile``; the zip is built on the driver from the
-    package's own files.
-    """
-    import os
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(package_dir)
-    target = os.path.join(tempfile.mkdtemp(prefix="spendscope-code-"), "spendscope.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
-        for root, _dirs, names in os.walk(package_dir):
-            for name in names:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(root, name)
-                    archive.write(full, os.path.relpath(full, parent))
-    spark.sparkContext.addPyFile(target)
-    _SHIPPED.add(app)
