@@ -1,7 +1,7 @@
 """Column expressions shared by the operators: formatting, exact rounding and line fits."""
 
 from spendscope.functions.fit import fit_columns, moment_aggs, predict_at
-from spendscope.functions.text import money, percent1, round_ratio_half_even, signed_percent1
+from spendscope.functions.text import money, percent1, signed_percent1, with_ratio_half_even
 
 __all__ = [
     "fit_columns",
@@ -10,5 +10,5 @@ __all__ = [
     "money",
     "percent1",
     "signed_percent1",
-    "round_ratio_half_even",
+    "with_ratio_half_even",
 ]

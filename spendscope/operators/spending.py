@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.functions.text import round_ratio_half_even
+from spendscope.functions.text import with_ratio_half_even
 
 MONEY = "decimal(38,2)"
 
@@ -85,13 +85,10 @@ def category_breakdown(totals: DataFrame) -> DataFrame:
     """
     by_cat = totals.groupBy("account_id", "category").agg(F.sum("total").cast(MONEY).alias("total"))
     account_total = F.sum("total").over(Window.partitionBy("account_id"))
-    with_total = by_cat.withColumn("account_total", account_total)
-    return with_total.where(F.col("category").isNotNull()).select(
-        "account_id",
-        "category",
-        "total",
-        round_ratio_half_even(F.col("total") * 100, F.col("account_total"), 2).alias("pct"),
-    )
+    with_total = by_cat.withColumn("account_total", account_total).where(F.col("category").isNotNull())
+    with_total = with_total.withColumn("_hundredfold", F.col("total") * 100)
+    shares = with_ratio_half_even(with_total, "_hundredfold", "account_total", "pct", 2)
+    return shares.select("account_id", "category", "total", "pct")
 
 
 def monthly_rollup(totals: DataFrame) -> DataFrame:
