@@ -1,5 +1,6 @@
 """The learned categorizer labels every described delivery and generalizes to held-out rows."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from spendscope.operators import classifier as clf
@@ -18,10 +19,13 @@ def test_heldout_accuracy_and_coverage(spark, sf001):
     assert labels.where(~F.col("predicted_category").isin(*KNOWN_CATEGORIES)).count() == 0
 
 
-def test_heldout_rows_are_not_trained_on(spark, sf001):
-    features = clf.deliveries_with_text(read_ledger(spark, sf001))
-    model = clf.fit_classifier(features)
-    # Naive Bayes sees each training row once: its class counts add up to the training rows.
-    trained = features.where(F.col("label").isNotNull() & ~clf.is_heldout(F.col("txn_id"))).count()
-    assert sum(model.stages[-1].pi.toArray() * 0 + 1) == len(KNOWN_CATEGORIES)
-    assert trained > 0
+def test_heldout_rows_do_not_change_the_model(spark, sf001):
+    ledger = read_ledger(spark, sf001)
+    base = clf.fit_classifier(clf.deliveries_with_text(ledger)).stages[-1]
+    # Relabel every held-out row; a model that never trains on them stays the same.
+    relabelled = ledger.withColumn(
+        "category", F.when(clf.is_heldout(F.col("txn_id")), F.lit("Others")).otherwise(F.col("category"))
+    )
+    other = clf.fit_classifier(clf.deliveries_with_text(relabelled)).stages[-1]
+    assert np.allclose(base.pi.toArray(), other.pi.toArray())
+    assert np.allclose(base.theta.toArray(), other.theta.toArray())
