@@ -1,7 +1,7 @@
 """Goal-aware budgets, savings, overspending and portfolio splits per account.
 
 Profiles carry the scalar inputs (income, goals text, risk tolerance); the
-policy constants are small tables broadcast to every task.  An account takes
+policy constants are inline arrays and maps inside expressions.  An account takes
 part in the budget stage when it has a profile with a known income and at
 least one month of spending.
 """
@@ -52,13 +52,14 @@ def goal_aware_allocations(profiles: DataFrame, policy: Policy = DEFAULT_POLICY)
 
     With a positive boost ``b`` the savings share becomes ``min(base + b, cap)``
     and each funding line ``max(base − b/3, floor)``; other lines keep their
-    base share.  The policy table has a fixed handful of rows, so it is
-    broadcast rather than shuffled.
+    base share.  The nine lines are an inline array exploded per profile, so
+    no join is needed.
     """
-    spark = profiles.sparkSession
-    lines = F.broadcast(policy.budget_table(spark))
     boosted = counted_profiles(profiles).select(
-        "account_id", "monthly_income", goal_boost_expr(F.col("financial_goals"), policy).alias("boost")
+        "account_id",
+        "monthly_income",
+        goal_boost_expr(F.col("financial_goals"), policy).alias("boost"),
+        F.inline(policy.budget_lines()),
     )
     b = F.col("boost")
     is_savings = F.col("category") == F.lit(policy.savings_category)
@@ -73,8 +74,7 @@ def goal_aware_allocations(profiles: DataFrame, policy: Policy = DEFAULT_POLICY)
         .otherwise(F.col("base_share").cast("double"))
     )
     return (
-        boosted.crossJoin(lines)
-        .withColumn("share", share)
+        boosted.withColumn("share", share)
         .select(
             "account_id",
             "category",
@@ -188,16 +188,19 @@ def overspending_categories(variance: DataFrame, eligible: DataFrame, policy: Po
 
 
 def investment_allocation(savings: DataFrame, profiles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """70% of positive monthly savings split over the portfolio of the resolved risk."""
-    spark = savings.sparkSession
-    portfolio = F.broadcast(policy.portfolio_table(spark))
+    """70% of positive monthly savings split over the portfolio of the resolved risk.
+
+    The portfolios are an inline map from risk label to its three positions,
+    so each account's rows are generated in place, without a join.
+    """
     risk = profiles.select("account_id", resolved_risk(F.col("risk_tolerance"), policy).alias("risk"))
     investable = savings.join(risk, "account_id").select(
         "account_id",
         "risk",
         F.greatest(F.col("monthly_savings") * policy.investable_share, F.lit(0.0)).alias("investable_monthly"),
     )
-    return investable.join(portfolio, "risk").select(
+    positions = investable.select("*", F.inline(F.element_at(policy.portfolio_lookup(), F.col("risk"))))
+    return positions.select(
         "account_id",
         "position",
         "risk",

@@ -1,17 +1,18 @@
 """Budget, portfolio and alert policy.
 
 The defaults are the application's published rules.  A caller can build a
-different ``Policy`` and pass it to any operator; every policy table is a few
-rows, so operators broadcast them.
+different ``Policy`` and pass it to any operator.  Policy tables are a handful
+of rows, so operators use them as inline arrays and maps inside expressions
+rather than as joined tables.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The ten category labels the application knows, in its own order.
 KNOWN_CATEGORIES = (
@@ -98,31 +99,31 @@ class Policy:
     band_sigmas: float = 1.5
     band_fallback: float = 0.10
     savings_rate_target: float = 20.0
-    extra: dict = field(default_factory=dict)
-
-    def budget_table(self, spark: SparkSession) -> DataFrame:
-        """Budget lines: category, base share, whether the line funds a boost."""
-        schema = T.StructType(
-            [
-                T.StructField("category", T.StringType(), False),
-                T.StructField("base_share", T.DecimalType(5, 4), False),
-                T.StructField("funds_boost", T.BooleanType(), False),
+
+    def budget_lines(self) -> Column:
+        """The budget lines as an inline array of structs (category, base_share, funds_boost)."""
+        return F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("category"),
+                    F.lit(Decimal(s)).cast("decimal(5,4)").alias("base_share"),
+                    F.lit(c in self.boost_funding).alias("funds_boost"),
+                )
+                for c, s in self.budget_shares
             ]
         )
-        rows = [(c, Decimal(s), c in self.boost_funding) for c, s in self.budget_shares]
-        return spark.createDataFrame(rows, schema)
-
-    def portfolio_table(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType(
-            [
-                T.StructField("risk", T.StringType(), False),
-                T.StructField("position", T.IntegerType(), False),
-                T.StructField("asset", T.StringType(), False),
-                T.StructField("weight", T.DoubleType(), False),
+
+    def portfolio_lookup(self) -> Column:
+        """Map from risk label to its positions as an array of structs (position, asset, weight)."""
+        entries = []
+        for risk in self.risk_labels:
+            rows = [
+                F.struct(F.lit(p).alias("position"), F.lit(a).alias("asset"), F.lit(float(w)).alias("weight"))
+                for r, p, a, w in self.portfolios
+                if r == risk
             ]
-        )
-        rows = [(r, p, a, float(w)) for r, p, a, w in self.portfolios]
-        return spark.createDataFrame(rows, schema)
+            entries += [F.lit(risk), F.array(*rows)]
+        return F.create_map(*entries)
 
     @property
     def risk_labels(self) -> tuple:
