@@ -268,3 +268,27 @@ def budget_plan(savings: DataFrame, boost: DataFrame, targets: DataFrame, oversp
             F.coalesce(F.col("n_over_budget"), F.lit(0).cast("bigint")).alias("n_over_budget"),
         )
     )
+
+
+def monthly_budget_history(current_ledger: DataFrame, allocations: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per account, month and budget line: that month's spend against the recommended monthly line.
+
+    Built from current transaction versions, so it is the batch view of what
+    the streaming overspending alerts watch: ``over_budget`` marks the months
+    in which a line's spend is strictly above its recommended amount.  Only
+    months with spending in the line appear; unbudgeted labels are left out.
+    """
+    budgeted = [c for c, _ in policy.budget_shares]
+    spend = (
+        current_ledger.where(F.col("date").isNotNull() & F.col("category").isin(*budgeted))
+        .groupBy("account_id", F.trunc("date", "month").alias("month"), "category")
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("month_total"))
+    )
+    return spend.join(allocations.select("account_id", "category", "recommended"), ["account_id", "category"]).select(
+        "account_id",
+        "month",
+        "category",
+        "month_total",
+        "recommended",
+        (F.col("month_total").cast("double") > F.col("recommended")).alias("over_budget"),
+    )

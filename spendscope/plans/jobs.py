@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendscope.operators import advice as adv
 from spendscope.operators import anomalies as anom
+from spendscope.operators import budget as bud
 from spendscope.operators import categorize as cat
 from spendscope.operators import classifier as clf
 from spendscope.operators import forecast as fc
@@ -348,3 +349,10 @@ def learn_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     store.publish(metrics.withColumn("measured_at", F.localtimestamp()), "classifier_metrics")
     labels = predictions.select("txn_id", "loaded_at", "account_id", "predicted_category")
     return store.publish(labels, "learned_labels")
+
+
+def monthly_budget_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each budget line's spend per month over current transaction versions, against its line."""
+    current = led.dedupe_ledger(read_ledger(spark, folder))
+    allocations = _analysis(spark, folder).allocations
+    return bud.monthly_budget_history(current, allocations)

@@ -23,11 +23,14 @@ def spark():
     builder = SparkSession.builder.master("local[*]").appName("spendscope-tests")
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", "8").config("spark.driver.memory", "8g")
+    # A fresh work folder per test session, so no run resumes another's streams or tables.
+    builder = (
+        builder.config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
 

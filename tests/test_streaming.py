@@ -120,3 +120,13 @@ def test_stream_labels_equal_batch_labels(spark, stream_folder):
     current = led.dedupe_ledger(_all_rows(spark))
     want = cat.categorize_transactions(current, rules).select("txn_id", "account_id", "loaded_at", "predicted_category")
     assert_same(got, want.toPandas())
+
+
+def test_alerts_are_the_over_budget_months(spark, sf0001):
+    from spendscope.plans import jobs
+
+    alerts = sj.stream_overspending_alerts(spark, sf0001)
+    history = jobs.monthly_budget_history(spark, sf0001).where("over_budget")
+    got = sorted((r["account_id"], r["month"], r["category"], r["month_total"]) for r in alerts.collect())
+    want = sorted((r["account_id"], r["month"], r["category"], r["month_total"]) for r in history.collect())
+    assert got == want and len(got) > 0
