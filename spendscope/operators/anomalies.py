@@ -40,11 +40,20 @@ def _bucket(cents) -> F.Column:
     return (F.signum(cents).cast("bigint") * step).cast("bigint")
 
 
-def group_sizes(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Groups with enough rows for a fence: n counts rows, m non-null amounts."""
-    sizes = ledger.where(F.col("category").isNotNull()).groupBy(*_KEYS).agg(
-        F.count(F.lit(1)).alias("n"), F.count("amount").alias("m")
-    )
+def group_sizes(ledger: DataFrame, policy: Policy = DEFAULT_POLICY, totals: DataFrame | None = None) -> DataFrame:
+    """Groups with enough rows for a fence: n counts rows, m non-null amounts.
+
+    When the shared per-month aggregate is at hand the sizes are summed from
+    it, which saves a pass over the ledger.
+    """
+    if totals is not None:
+        sizes = totals.where(F.col("category").isNotNull()).groupBy(*_KEYS).agg(
+            F.sum("n_rows").alias("n"), F.sum("n_amounts").alias("m")
+        )
+    else:
+        sizes = ledger.where(F.col("category").isNotNull()).groupBy(*_KEYS).agg(
+            F.count(F.lit(1)).alias("n"), F.count("amount").alias("m")
+        )
     return sizes.where(F.col("n") >= policy.outlier_min_rows)
 
 
@@ -119,9 +128,9 @@ def _with_fence(quartiles: DataFrame, sizes: DataFrame, policy: Policy) -> DataF
     )
 
 
-def iqr_fence_table(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def iqr_fence_table(ledger: DataFrame, policy: Policy = DEFAULT_POLICY, totals: DataFrame | None = None) -> DataFrame:
     """Exact fences with the fence in cents kept for exact comparisons."""
-    sizes = group_sizes(ledger, policy)
+    sizes = group_sizes(ledger, policy, totals)
     return _with_fence(_exact_quartile_cents(ledger, sizes), sizes, policy)
 
 

@@ -56,7 +56,7 @@ class Analysis:
 
     @cached_property
     def fence_table(self) -> DataFrame:
-        return anom.iqr_fence_table(self.ledger, self.policy)
+        return anom.iqr_fence_table(self.ledger, self.policy, self.totals)
 
     @cached_property
     def anomalies(self) -> DataFrame:
