@@ -159,15 +159,30 @@ def analysed_accounts(a: Analysis) -> DataFrame:
     return two.join(bud.counted_profiles(a.profiles).select("account_id"), "account_id")
 
 
-def executive_report(a: Analysis) -> DataFrame:
-    """The executive summary text of every analysed account, in the application's fixed layout."""
-    names = _joined_names(a.overspending)
-    base = (
+def report_facts(a: Analysis) -> DataFrame:
+    """The figures the executive report and the question context print, per analysed account.
+
+    Only the stages those texts use are joined, so the outlier pipeline and
+    the portfolio split are not computed for them.
+    """
+    from spendscope.operators import budget as bud
+
+    next_month = a.forecast.where(F.col("horizon") == 1).select("account_id", F.col("predicted").alias("next_month_forecast"))
+    return (
         analysed_accounts(a)
-        .join(full_analysis(a), "account_id")
-        .join(a.targets.select("account_id", "savings_budget"), "account_id", "left")
-        .join(names, "account_id", "left")
+        .join(a.overview.select("account_id", "total_spent", "n_months", "avg_monthly"), "account_id")
+        .join(a.savings.select("account_id", "monthly_income", "monthly_savings", "savings_rate"), "account_id")
+        .join(a.targets.select("account_id", "savings_budget"), "account_id")
+        .join(a.trends.select("account_id", "trend", "trend_pct"), "account_id")
+        .join(next_month, "account_id")
+        .join(bud.emergency_fund_target(a.overview, a.policy), "account_id")
+        .join(_joined_names(a.overspending), "account_id", "left")
     )
+
+
+def executive_report(a: Analysis) -> DataFrame:
+    """The executive summary text of every analysed account, in the application's fixed layout."""
+    base = report_facts(a)
     lines = [
         F.lit("EXPENSE SNAPSHOT"),
         F.concat(F.lit("  Total Spent: $"), _num(F.col("total_spent")), F.lit(" over "), F.col("n_months").cast("string"), F.lit(" months")),
@@ -197,12 +212,7 @@ def question_context(a: Analysis, questions: DataFrame) -> DataFrame:
             F.transform(F.array_sort(F.collect_list(F.struct("rank", "category"))), lambda e: e["category"]), ", "
         ).alias("top")
     )
-    facts = (
-        analysed_accounts(a)
-        .join(full_analysis(a), "account_id")
-        .join(top_names, "account_id", "left")
-        .join(_joined_names(a.overspending), "account_id", "left")
-    )
+    facts = report_facts(a).join(top_names, "account_id", "left")
     lines = [
         F.concat(F.lit("Monthly Income: $"), _num(F.col("monthly_income"))),
         F.concat(F.lit("Avg Monthly Spending: $"), _num(F.col("avg_monthly"))),
