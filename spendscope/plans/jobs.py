@@ -24,6 +24,7 @@ from spendscope.operators import spending as sp
 from spendscope.plans import ingest
 from spendscope.plans.analysis import Analysis
 from spendscope.plans.store import TableStore
+from spendscope.sources import expense_csv
 from spendscope.sources import report_files as files
 from spendscope.sources import uploads as upl
 from spendscope.sources.tables import read_ledger, read_profiles, read_questions, read_rules, read_uploads
@@ -256,16 +257,11 @@ def replace_account_ledgers(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- combined results and text -----------------------------------------------
 
-REQUIRED_LEDGER_COLUMNS = ("amount", "category", "date", "description")
-
-
 def check_ledger(ledger: DataFrame) -> None:
     """Fail like an upload verdict when the ledger lacks a required column or has no rows."""
-    missing = sorted(set(REQUIRED_LEDGER_COLUMNS) - set(ledger.columns))
-    if missing:
-        raise ValueError("Missing required columns: " + ", ".join(missing))
-    if ledger.isEmpty():
-        raise ValueError("File contains no data rows.")
+    verdict = expense_csv.validate_ledger(ledger).first()
+    if not verdict["is_valid"]:
+        raise ValueError(verdict["message"])
 
 
 def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
