@@ -180,8 +180,13 @@ def report_facts(a: Analysis) -> DataFrame:
     )
 
 
-def executive_report(a: Analysis) -> DataFrame:
-    """The executive summary text of every analysed account, in the application's fixed layout."""
+def executive_report(a: Analysis, insights: DataFrame | None = None) -> DataFrame:
+    """The executive summary text of every analysed account, in the application's fixed layout.
+
+    ``insights`` optionally supplies stage texts per account (``account_id,
+    expense_text, advice_text, forecast_text``); they are added as a last
+    block, cut to their first 250, 250 and 200 characters.
+    """
     base = report_facts(a)
     lines = [
         F.lit("EXPENSE SNAPSHOT"),
@@ -199,6 +204,19 @@ def executive_report(a: Analysis) -> DataFrame:
         F.concat(F.lit("  Trend: "), F.col("trend"), F.lit(" ("), signed_percent1(F.col("trend_pct")), F.lit("%/month)")),
         F.concat(F.lit("  Next Month Estimate: $"), _num(F.col("next_month_forecast"))),
     ]
+    if insights is not None:
+        base = base.join(insights.select("account_id", "expense_text", "advice_text", "forecast_text"), "account_id", "left")
+
+        def cut(label, column, n):
+            return F.concat(F.lit(f"  {label}: "), F.substring(F.coalesce(F.col(column), F.lit("")), 1, n))
+
+        lines += [
+            F.lit(""),
+            F.lit("INSIGHTS"),
+            cut("Expenses", "expense_text", 250),
+            cut("Advice", "advice_text", 250),
+            cut("Forecast", "forecast_text", 200),
+        ]
     return base.select("account_id", F.concat_ws("\n", *lines).alias("report"))
 
 
@@ -351,8 +369,13 @@ def budget_digest(a: Analysis) -> DataFrame:
     return base.select("account_id", F.concat_ws("\n", *parts).alias("digest"))
 
 
-def advice_digest(a: Analysis) -> DataFrame:
-    """Per advised account: savings, risk, goals, threshold, ranked overspending, portfolio, emergency fund."""
+def advice_digest(a: Analysis, prose: DataFrame | None = None) -> DataFrame:
+    """Per advised account: savings, risk, goals, threshold, ranked overspending, portfolio, emergency fund.
+
+    ``prose`` optionally supplies earlier stage texts per account
+    (``account_id, expense_text, budget_text``); they are appended, the
+    expense text whole and the budget text cut to its first 400 characters.
+    """
     over = a.overspending.groupBy("account_id").agg(
         _sorted_lines(
             [F.col("rank")],
@@ -388,6 +411,15 @@ def advice_digest(a: Analysis) -> DataFrame:
         F.coalesce(F.col("portfolio"), F.lit("  none")),
         F.concat(F.lit("Emergency Fund Target: "), money(F.col("emergency_fund_target"))),
     ]
+    if prose is not None:
+        base = base.join(prose.select("account_id", "expense_text", "budget_text"), "account_id", "left")
+        parts += [
+            F.when(F.col("expense_text").isNotNull(), F.concat(F.lit("Expense Analysis: "), F.col("expense_text"))),
+            F.when(
+                F.col("budget_text").isNotNull(),
+                F.concat(F.lit("Budget Plan: "), F.substring(F.col("budget_text"), 1, 400)),
+            ),
+        ]
     return base.select("account_id", F.concat_ws("\n", *parts).alias("digest"))
 
 

@@ -244,3 +244,17 @@ def test_repartitioning_changes_nothing(spark):
     a = sorted(rep.expense_digest(Analysis(base.repartition(1), profiles)).collect())
     b = sorted(rep.expense_digest(Analysis(base.repartition(7, "txn_id"), profiles)).collect())
     assert a == b
+
+
+def test_optional_prose_is_cut(golden, spark):
+    from spendscope.operators import reports as rep
+
+    # Made-up stage texts for this test.
+    texts = spark.createDataFrame([(1, "e" * 300, "a" * 300, "f" * 300)], "account_id long, expense_text string, advice_text string, forecast_text string")
+    report = one(rep.executive_report(golden, texts))["report"].split("\n")
+    assert report[-4:] == ["INSIGHTS", "  Expenses: " + "e" * 250, "  Advice: " + "a" * 250, "  Forecast: " + "f" * 200]
+    prose = spark.createDataFrame([(1, "x" * 500, "b" * 500)], "account_id long, expense_text string, budget_text string")
+    digest = one(rep.advice_digest(golden, prose))["digest"].split("\n")
+    assert digest[-2:] == ["Expense Analysis: " + "x" * 500, "Budget Plan: " + "b" * 400]
+    plain = one(rep.executive_report(golden))["report"].split("\n")
+    assert plain[-1].startswith("  Next Month Estimate: $3,619.30")
