@@ -117,9 +117,7 @@ def savings_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def emergency_fund_target(spark: SparkSession, folder: str) -> DataFrame:
-    from spendscope.operators.budget import emergency_fund_target as target
-
-    return target(_analysis(spark, folder, False).overview)
+    return bud.emergency_fund_target(_analysis(spark, folder, False).overview)
 
 
 def overspending_categories(spark: SparkSession, folder: str) -> DataFrame:
