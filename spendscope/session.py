@@ -43,14 +43,25 @@ def work_dir(spark: SparkSession) -> str:
     setting is required, since a machine-local folder is not visible to the
     other executors.
     """
-    conf = spark.sparkContext.getConf()
-    folder = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        try:
+            context = spark.sparkContext
+        except Exception:  # a remote session has no local context
+            context = None
+        if context is not None:
+            folder = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+            if not folder and context.master.startswith("local"):
+                folder = tempfile.mkdtemp(prefix="spendscope-")
+                context.setCheckpointDir(folder)
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        folder = tempfile.mkdtemp(prefix="spendscope-")
-        spark.sparkContext.setCheckpointDir(folder)
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
     return folder.rstrip("/")
 
+
+def default_parallelism(spark: SparkSession) -> int:
+    """Task slots to spread CPU-heavy work over: the context's default parallelism, else shuffle partitions."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # a remote session has no local context
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

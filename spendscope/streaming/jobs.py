@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendscope.operators.budget import goal_aware_allocations
 from spendscope.operators.categorize import compiled_rule_label
+from spendscope.plans.store import TableStore
 from spendscope.policy import DEFAULT_POLICY, Policy
 from spendscope.sources.tables import read_profiles, read_rules
 from spendscope.streaming.ledger_stream import (
@@ -45,7 +46,13 @@ def _latest_per_txn(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def stream_ledger_ingest(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Keep a current-version table of transactions from the stream of deliveries."""
+    """Keep a current-version table of transactions from the stream of deliveries.
+
+    Each micro-batch writes the new current versions it produced.  After the
+    run, those written since the last snapshot are merged into it by
+    ``txn_id`` (the later ``loaded_at`` wins) and the result is published as
+    the new snapshot, so a run costs the snapshot plus its own batches.
+    """
     dirs = StreamFolders(spark, "ledger_ingest", folder)
     path = dirs.output("versions")
 
@@ -54,13 +61,26 @@ def stream_ledger_ingest(spark: SparkSession, folder: str, files_per_batch: int
         new_versions.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     _run(spark, folder, upsert, dirs, files_per_batch)
-    return current_ledger(spark, path)
+    return merge_into_snapshot(spark, path, TableStore(spark, dirs.root))
 
 
-def current_ledger(spark: SparkSession, versions_path: str) -> DataFrame:
-    """The current table: each transaction's latest written version."""
+def merge_into_snapshot(spark: SparkSession, versions_path: str, store: TableStore) -> DataFrame:
+    """Upsert versions written after the current snapshot into it and publish the result."""
     versions = read_batches(spark, versions_path, CHANGE_SCHEMA.replace("change int, ", ""))
-    return _latest_per_txn(versions, LEDGER_COLUMNS)
+    if store.current_version("current") is None:
+        base, as_of = None, -1
+    else:
+        base = store.current("current")
+        as_of = base.agg(F.max("as_of_batch")).first()[0]
+    newer = versions.where(F.col("batch_id") > as_of)
+    last_batch = versions.agg(F.max("batch_id")).first()[0]
+    candidates = newer.select(*LEDGER_COLUMNS)
+    if base is not None:
+        candidates = base.select(*LEDGER_COLUMNS).unionByName(candidates)
+    merged = _latest_per_txn(candidates, LEDGER_COLUMNS).withColumn(
+        "as_of_batch", F.lit(max(as_of, -1 if last_batch is None else last_batch))
+    )
+    return store.publish(merged, "current").select(*LEDGER_COLUMNS)
 
 
 # -- monthly totals ----------------------------------------------------------
