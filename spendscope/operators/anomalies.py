@@ -1,14 +1,17 @@
 """Interquartile fences and outlier transactions per account and category.
 
-Exact quartiles need the values at given ranks of a sorted group.  Sorting a
-whole group in one task fails when one account holds a large share of all
-rows, so the ranks are located in three distributed steps:
-
-1. count each distinct amount (in cents) per group, combined map-side;
-2. sum those counts into coarse, order-preserving magnitude buckets (at most
-   a thousand or so per group) and take running counts over the buckets, so
-   each quartile rank is placed in one bucket;
-3. take exact running counts only inside the two to four buckets that hold a
+Exact quartiles need the values at given ranks of a sorted group.  First
+each distinct amount (in cents) is counted per group, combined map-side.
+Groups with at most ``small_group`` values (nearly all of them) then take
+running counts over their sorted values in a window partitioned by group,
+which is bounded work per task.  Sorting a larger group in one task fails
+when one account holds a large share of all rows, so those groups locate
+their ranks in two more distributed steps:
+
+1. sum the value counts into coarse, order-preserving magnitude buckets (at
+   most a thousand or so per group) and take running counts over the
+   buckets, so each quartile rank is placed in one bucket;
+2. take exact running counts only inside the two to four buckets that hold a
    wanted rank, and read the values off.
 
 Quartiles interpolate linearly between the values at the neighbouring ranks
@@ -29,6 +32,9 @@ _KEYS = ["account_id", "category"]
 # in the chosen buckets, coarser ones fewer bucket rows per group.
 _BUCKETS_PER_OCTAVE = 8
 
+# Groups with at most this many non-null amounts are sorted whole, per group.
+SMALL_GROUP = 100_000
+
 
 def _cents(col) -> F.Column:
     return (col * 100).cast("bigint")
@@ -57,27 +63,17 @@ def group_sizes(ledger: DataFrame, policy: Policy = DEFAULT_POLICY, totals: Data
     return sizes.where(F.col("n") >= policy.outlier_min_rows)
 
 
-def _exact_quartile_cents(ledger: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per group with non-null amounts: q1 and q3 in cents (double), exactly interpolated."""
-    values = (
-        ledger.where(F.col("category").isNotNull() & F.col("amount").isNotNull())
-        .select(*_KEYS, _cents(F.col("amount")).alias("cents"))
-        .groupBy(*_KEYS, "cents")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .withColumn("bucket", _bucket(F.col("cents")))
-    )
-    buckets = values.groupBy(*_KEYS, "bucket").agg(F.sum("cnt").alias("bcnt"))
-    before = Window.partitionBy(*_KEYS).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("start", F.coalesce(F.sum("bcnt").over(before), F.lit(0)))
-
-    # Wanted 0-based ranks: floor and ceiling of p·(m−1) for p = 1/4 and 3/4.
+def _wanted_ranks(sizes: DataFrame) -> DataFrame:
+    """Per group with non-null amounts: the 0-based ranks around p·(m−1) for p = 1/4 and 3/4."""
     wanted = sizes.where(F.col("m") > 0).select(
         *_KEYS,
+        "m",
         ((F.col("m") - 1) / 4).cast("double").alias("pos1"),
         (3 * (F.col("m") - 1) / 4).cast("double").alias("pos3"),
     )
-    wanted = wanted.select(
+    return wanted.select(
         *_KEYS,
+        "m",
         "pos1",
         "pos3",
         F.floor("pos1").cast("bigint").alias("lo1"),
@@ -85,26 +81,67 @@ def _exact_quartile_cents(ledger: DataFrame, sizes: DataFrame) -> DataFrame:
         F.floor("pos3").cast("bigint").alias("lo3"),
         F.ceil("pos3").cast("bigint").alias("hi3"),
     )
-    ranks = ["lo1", "hi1", "lo3", "hi3"]
+
+
+_RANKS = ["lo1", "hi1", "lo3", "hi3"]
+
+
+def _pick_values(located: DataFrame) -> DataFrame:
+    """Per group, the values whose running-count range holds each wanted rank."""
+
+    def value_at(rank):
+        hit = (F.col("run_start") <= F.col(rank)) & (F.col(rank) < F.col("run_end"))
+        return F.max(F.when(hit, F.col("cents"))).cast("double").alias(f"v_{rank}")
+
+    return located.groupBy(*_KEYS).agg(*[value_at(r) for r in _RANKS])
+
+
+def _small_groups(values: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Running counts over each whole (bounded) group, sorted by value."""
+    running = Window.partitionBy(*_KEYS).orderBy("cents").rowsBetween(Window.unboundedPreceding, 0)
+    located = (
+        values.join(wanted.select(*_KEYS, *_RANKS), _KEYS)
+        .withColumn("run_end", F.sum("cnt").over(running))
+        .withColumn("run_start", F.col("run_end") - F.col("cnt"))
+    )
+    return _pick_values(located)
+
+
+def _large_groups(values: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Running counts only inside the coarse buckets that hold a wanted rank."""
+    keyed = values.join(wanted.select(*_KEYS), _KEYS, "left_semi").withColumn("bucket", _bucket(F.col("cents")))
+    buckets = keyed.groupBy(*_KEYS, "bucket").agg(F.sum("cnt").alias("bcnt"))
+    before = Window.partitionBy(*_KEYS).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("start", F.coalesce(F.sum("bcnt").over(before), F.lit(0)))
 
     def holds(rank):
         return (F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("start") + F.col("bcnt"))
 
-    chosen = buckets.join(wanted, _KEYS).where(holds("lo1") | holds("hi1") | holds("lo3") | holds("hi3"))
-    chosen = chosen.select(*_KEYS, "bucket", "start", *ranks)
-
+    chosen = buckets.join(wanted.select(*_KEYS, *_RANKS), _KEYS)
+    chosen = chosen.where(holds("lo1") | holds("hi1") | holds("lo3") | holds("hi3")).select(
+        *_KEYS, "bucket", "start", *_RANKS
+    )
     inside = Window.partitionBy(*_KEYS, "bucket").orderBy("cents").rowsBetween(Window.unboundedPreceding, 0)
     located = (
-        values.join(chosen, [*_KEYS, "bucket"])
+        keyed.join(chosen, [*_KEYS, "bucket"])
         .withColumn("run_end", F.col("start") + F.sum("cnt").over(inside))
         .withColumn("run_start", F.col("run_end") - F.col("cnt"))
     )
+    return _pick_values(located)
 
-    def value_at(rank):
-        hit = (F.col("run_start") <= F.col(rank)) & (F.col(rank) < F.col("run_end"))
-        return F.max(F.when(hit, F.col("cents"))).cast("double").alias(f"v_{rank}")
 
-    picked = located.groupBy(*_KEYS).agg(*[value_at(r) for r in ranks])
+def _exact_quartile_cents(ledger: DataFrame, sizes: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
+    """Per group with non-null amounts: q1 and q3 in cents (double), exactly interpolated."""
+    values = (
+        ledger.where(F.col("category").isNotNull() & F.col("amount").isNotNull())
+        .select(*_KEYS, _cents(F.col("amount")).alias("cents"))
+        .groupBy(*_KEYS, "cents")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    wanted = _wanted_ranks(sizes)
+    small = _small_groups(values, wanted.where(F.col("m") <= small_group))
+    large = _large_groups(values, wanted.where(F.col("m") > small_group))
+    picked = small.unionByName(large)
     frac1 = F.col("pos1") - F.col("lo1")
     frac3 = F.col("pos3") - F.col("lo3")
     return picked.join(wanted, _KEYS).select(
@@ -128,15 +165,17 @@ def _with_fence(quartiles: DataFrame, sizes: DataFrame, policy: Policy) -> DataF
     )
 
 
-def iqr_fence_table(ledger: DataFrame, policy: Policy = DEFAULT_POLICY, totals: DataFrame | None = None) -> DataFrame:
+def iqr_fence_table(
+    ledger: DataFrame, policy: Policy = DEFAULT_POLICY, totals: DataFrame | None = None, small_group: int = SMALL_GROUP
+) -> DataFrame:
     """Exact fences with the fence in cents kept for exact comparisons."""
     sizes = group_sizes(ledger, policy, totals)
-    return _with_fence(_exact_quartile_cents(ledger, sizes), sizes, policy)
+    return _with_fence(_exact_quartile_cents(ledger, sizes, small_group), sizes, policy)
 
 
-def iqr_fences(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def iqr_fences(ledger: DataFrame, policy: Policy = DEFAULT_POLICY, small_group: int = SMALL_GROUP) -> DataFrame:
     """Per account and category with at least three rows: q1, q3 and the upper fence."""
-    return iqr_fence_table(ledger, policy).drop("fence_cents")
+    return iqr_fence_table(ledger, policy, small_group=small_group).drop("fence_cents")
 
 
 def approx_iqr_fences(ledger: DataFrame, policy: Policy = DEFAULT_POLICY, accuracy: int = 10000) -> DataFrame:
