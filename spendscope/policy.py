@@ -83,7 +83,6 @@ class Policy:
     default_risk: str = DEFAULT_RISK
     known_categories: tuple = KNOWN_CATEGORIES
     savings_category: str = "Savings"
-    base_savings_share: str = "0.20"
     savings_cap: str = "0.40"
     funding_floor: str = "0.02"
     needs_share: str = "0.50"
