@@ -30,6 +30,20 @@ from spendscope.streaming.ledger_stream import (
 LEDGER_COLUMNS = ["txn_id", "account_id", "date", "amount", "category", "description", "loaded_at"]
 
 
+def _snapshot(store: TableStore, name: str):
+    """The last published snapshot of a batch log and the last batch it includes (-1 when none)."""
+    if store.current_version(name) is None:
+        return None, -1
+    snap = store.current(name)
+    as_of = snap.agg(F.max("as_of_batch")).first()[0]
+    return snap.drop("as_of_batch"), (-1 if as_of is None else as_of)
+
+
+def _with_as_of(df: DataFrame, batches: DataFrame, as_of: int) -> DataFrame:
+    last = batches.agg(F.max("batch_id")).first()[0]
+    return df.withColumn("as_of_batch", F.lit(max(as_of, -1 if last is None else last)))
+
+
 def _run(spark: SparkSession, folder: str, handle_batch, dirs: StreamFolders, files_per_batch: int | None = None) -> None:
     """Stream the folder's ledger deliveries through the per-transaction state into ``handle_batch``."""
     history = delivery_history(read_ledger_stream(spark, folder, files_per_batch))
@@ -61,7 +75,7 @@ def stream_ledger_ingest(spark: SparkSession, folder: str, files_per_batch: int
         new_versions.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     _run(spark, folder, upsert, dirs, files_per_batch)
-    return merge_into_snapshot(spark, path, TableStore(spark, dirs.root))
+    return merge_into_snapshot(spark, path, TableStore(spark, dirs.output("snapshots")))
 
 
 def merge_into_snapshot(spark: SparkSession, versions_path: str, store: TableStore) -> DataFrame:
@@ -103,14 +117,22 @@ def stream_monthly_totals(spark: SparkSession, folder: str, files_per_batch: int
         _month_deltas(version_changes(batch)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     _run(spark, folder, write, dirs, files_per_batch)
-    return monthly_totals_from_deltas(spark, path)
+    return monthly_totals_from_deltas(spark, path, TableStore(spark, dirs.output("snapshots")))
 
 
-def monthly_totals_from_deltas(spark: SparkSession, path: str) -> DataFrame:
+def monthly_totals_from_deltas(spark: SparkSession, path: str, store: TableStore) -> DataFrame:
+    """Sum the deltas written since the last snapshot into it, publish the new snapshot and return totals."""
     deltas = read_batches(spark, path, "account_id long, month date, d_cents long, d_rows long")
-    totals = deltas.groupBy("account_id", "month").agg(
-        F.coalesce(F.sum("d_cents"), F.lit(0)).alias("cents"), F.sum("d_rows").alias("rows")
+    snap, as_of = _snapshot(store, "totals")
+    newer = deltas.where(F.col("batch_id") > as_of).select("account_id", "month", "d_cents", "d_rows")
+    if snap is not None:
+        newer = snap.unionByName(newer)
+    sums = newer.groupBy("account_id", "month").agg(
+        F.coalesce(F.sum("d_cents"), F.lit(0)).cast("bigint").alias("d_cents"),
+        F.sum("d_rows").cast("bigint").alias("d_rows"),
     )
+    published = store.publish(_with_as_of(sums, deltas, as_of), "totals")
+    totals = published.withColumnRenamed("d_cents", "cents").withColumnRenamed("d_rows", "rows")
     return totals.where(F.col("rows") > 0).select(
         "account_id",
         "month",
@@ -138,30 +160,33 @@ def stream_overspending_alerts(
     """Alerts for account-month-category spending above the recommended line, raised and withdrawn as data streams in.
 
     Each micro-batch writes its deltas, re-evaluates only the keys it touched
-    against the totals of all batches up to it, and records alert changes
-    (``raised`` / ``withdrawn``) as events.  A replayed batch reads only the
-    batches before it, so it writes the same events again.
+    against their totals, and records alert changes (``raised`` /
+    ``withdrawn``) as events.  Totals and the last event per key come from
+    the snapshots published at the end of the previous run plus the batches
+    written since, so a batch's work does not grow with the stream's history.
+    A replayed batch reads only the batches before it, so it writes the same
+    events again.
     """
     dirs = StreamFolders(spark, "overspending_alerts", folder)
+    store = TableStore(spark, dirs.output("snapshots"))
     deltas_path, events_path = dirs.output("deltas"), dirs.output("events")
     budgeted = [c for c, _ in policy.budget_shares]
-    recommended = goal_aware_allocations(read_profiles(spark, folder), policy).select(*["account_id", "category"], "recommended")
+    recommended = goal_aware_allocations(read_profiles(spark, folder), policy).select("account_id", "category", "recommended")
+    snap_totals, totals_as_of = _snapshot(store, "totals")
+    snap_events, events_as_of = _snapshot(store, "events")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        mine = _category_deltas(version_changes(batch), budgeted)
-        mine.write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
+        _category_deltas(version_changes(batch), budgeted).write.mode("overwrite").parquet(
+            f"{deltas_path}/batch_id={batch_id}"
+        )
         touched = spark.read.parquet(f"{deltas_path}/batch_id={batch_id}").select(*_KEYS).distinct()
-        all_deltas = read_batches(spark, deltas_path, "account_id long, month date, category string, d_cents long, d_rows long")
-        upto = all_deltas.where(F.col("batch_id") <= batch_id).join(touched, _KEYS, "left_semi")
-        totals = upto.groupBy(*_KEYS).agg(F.coalesce(F.sum("d_cents"), F.lit(0)).alias("cents"))
+        totals = _key_totals(spark, deltas_path, snap_totals, totals_as_of, upto=batch_id, keys=touched)
         status = totals.join(recommended, ["account_id", "category"]).select(
             *_KEYS, (F.col("cents") / 100.0 > F.col("recommended")).alias("over")
         )
-        events = read_batches(spark, events_path, "account_id long, month date, category string, event string, at timestamp_ntz")
-        before = events.where(F.col("batch_id") < batch_id).join(touched, _KEYS, "left_semi")
-        last = before.groupBy(*_KEYS).agg(F.max_by("event", "batch_id").alias("last_event"))
-        raised_before = F.coalesce(F.col("last_event") == "raised", F.lit(False))
-        changes = status.join(last, _KEYS, "left").select(
+        last = _last_events(spark, events_path, snap_events, events_as_of, before=batch_id, keys=touched)
+        raised_before = F.coalesce(F.col("event") == "raised", F.lit(False))
+        changes = status.join(last.select(*_KEYS, "event"), _KEYS, "left").select(
             *_KEYS,
             F.when(F.col("over") & ~raised_before, F.lit("raised"))
             .when(~F.col("over") & raised_before, F.lit("withdrawn"))
@@ -171,23 +196,55 @@ def stream_overspending_alerts(
         changes.where(F.col("event").isNotNull()).write.mode("overwrite").parquet(f"{events_path}/batch_id={batch_id}")
 
     _run(spark, folder, write, dirs, files_per_batch)
-    return alerts_from_logs(spark, deltas_path, events_path, recommended)
-
-
-def alerts_from_logs(spark: SparkSession, deltas_path: str, events_path: str, recommended: DataFrame) -> DataFrame:
-    """Open alerts: keys whose latest event is ``raised``, with the time that episode began."""
-    events = read_batches(spark, events_path, "account_id long, month date, category string, event string, at timestamp_ntz")
-    latest = events.groupBy(*_KEYS).agg(
-        F.max_by("event", "batch_id").alias("event"), F.max_by("at", "batch_id").alias("alerted_at")
-    )
-    open_alerts = latest.where(F.col("event") == "raised")
-    deltas = read_batches(spark, deltas_path, "account_id long, month date, category string, d_cents long, d_rows long")
-    totals = deltas.groupBy(*_KEYS).agg(F.coalesce(F.sum("d_cents"), F.lit(0)).alias("cents"))
+    return _publish_alerts(spark, store, deltas_path, events_path, recommended)
+
+
+_DELTA_SCHEMA = "account_id long, month date, category string, d_cents long, d_rows long"
+_EVENT_SCHEMA = "account_id long, month date, category string, event string, at timestamp_ntz"
+
+
+def _key_totals(spark, deltas_path, snap, as_of, upto=None, keys=None) -> DataFrame:
+    """Cents per key: the snapshot plus deltas of batches after it (up to ``upto``), for ``keys`` if given."""
+    deltas = read_batches(spark, deltas_path, _DELTA_SCHEMA).where(F.col("batch_id") > as_of)
+    if upto is not None:
+        deltas = deltas.where(F.col("batch_id") <= upto)
+    parts = deltas.select(*_KEYS, "d_cents")
+    if snap is not None:
+        parts = snap.select(*_KEYS, "d_cents").unionByName(parts)
+    if keys is not None:
+        parts = parts.join(keys, _KEYS, "left_semi")
+    return parts.groupBy(*_KEYS).agg(F.coalesce(F.sum("d_cents"), F.lit(0)).cast("bigint").alias("cents"))
+
+
+def _last_events(spark, events_path, snap, as_of, before=None, keys=None) -> DataFrame:
+    """Each key's latest event and its time: the snapshot's, unless a later batch has one."""
+    events = read_batches(spark, events_path, _EVENT_SCHEMA).where(F.col("batch_id") > as_of)
+    if before is not None:
+        events = events.where(F.col("batch_id") < before)
+    parts = events.select(*_KEYS, "event", "at", "batch_id")
+    if snap is not None:
+        parts = snap.select(*_KEYS, "event", "at", F.lit(as_of).cast("int").alias("batch_id")).unionByName(parts)
+    if keys is not None:
+        parts = parts.join(keys, _KEYS, "left_semi")
+    return parts.groupBy(*_KEYS).agg(F.max_by("event", "batch_id").alias("event"), F.max_by("at", "batch_id").alias("at"))
+
+
+def _publish_alerts(spark, store: TableStore, deltas_path, events_path, recommended) -> DataFrame:
+    """Publish the run's totals and last-event snapshots, and return the open alerts."""
+    snap_totals, totals_as_of = _snapshot(store, "totals")
+    snap_events, events_as_of = _snapshot(store, "events")
+    all_deltas = read_batches(spark, deltas_path, _DELTA_SCHEMA)
+    all_events = read_batches(spark, events_path, _EVENT_SCHEMA)
+    totals = _key_totals(spark, deltas_path, snap_totals, totals_as_of).withColumnRenamed("cents", "d_cents")
+    totals = store.publish(_with_as_of(totals, all_deltas, totals_as_of), "totals").drop("as_of_batch")
+    last = _last_events(spark, events_path, snap_events, events_as_of)
+    last = store.publish(_with_as_of(last, all_events, events_as_of), "events").drop("as_of_batch")
+    open_alerts = last.where(F.col("event") == "raised")
     return open_alerts.join(totals, _KEYS).join(recommended, ["account_id", "category"]).select(
         *_KEYS,
-        (F.col("cents").cast("decimal(38,0)") / 100).cast("decimal(38,2)").alias("month_total"),
+        (F.col("d_cents").cast("decimal(38,0)") / 100).cast("decimal(38,2)").alias("month_total"),
         "recommended",
-        "alerted_at",
+        F.col("at").alias("alerted_at"),
     )
 
 

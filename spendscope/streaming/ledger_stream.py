@@ -14,8 +14,10 @@ it was (a replayed batch keeps its original timestamp).
 
 Sinks are ``foreachBatch`` writers that put each micro-batch in a folder named
 by its batch id, overwriting that folder when a batch is replayed after a
-failure, so nothing is lost or counted twice.  Result tables are read by
-resolving those change batches (latest version per key, or a sum of deltas).
+failure, so nothing is lost or counted twice.  At the end of each run the
+batches written since the last snapshot are merged into it (latest version
+per key, or a sum of deltas) and the result is published atomically as the
+new snapshot, so reading a result costs the snapshot plus the newest batches.
 """
 
 from __future__ import annotations

@@ -89,6 +89,7 @@ def test_monthly_totals_follow_current_versions(spark, stream_folder):
     _write_folder(spark, stream_folder, 1)
     sj.stream_monthly_totals(spark, stream_folder, files_per_batch=1)
     _write_folder(spark, stream_folder, 3)
+    sj.stream_monthly_totals(spark, stream_folder, files_per_batch=1)
     got = sj.stream_monthly_totals(spark, stream_folder, files_per_batch=1)
     current = led.dedupe_ledger(_all_rows(spark)).toPandas()
     current = current[current["date"].notna()]
@@ -104,7 +105,12 @@ def test_monthly_totals_follow_current_versions(spark, stream_folder):
 
 
 def test_alerts_match_batch_rule(spark, stream_folder):
+    _write_folder(spark, stream_folder, 1)
+    first = sj.stream_overspending_alerts(spark, stream_folder, files_per_batch=1)
+    # After the first file alone, the 900 Shopping purchase is over its line.
+    assert [(r["account_id"], r["category"]) for r in first.collect()] == [(11, "Shopping")]
     _write_folder(spark, stream_folder, 3)
+    sj.stream_overspending_alerts(spark, stream_folder, files_per_batch=1)
     got = sj.stream_overspending_alerts(spark, stream_folder, files_per_batch=1)
     keys = sorted((r["account_id"], str(r["month"]), r["category"], r["month_total"]) for r in got.collect())
     # Account 10: Housing February 1400 > 25% of 2000; the January 100 moved away.
