@@ -177,7 +177,7 @@ def report_facts(a: Analysis) -> DataFrame:
 
 
 def executive_report(a: Analysis, insights: DataFrame | None = None) -> DataFrame:
-    """The executive summary text of every analysed account, in the application's fixed layout.
+    """The executive summary text of every analysed account, in a fixed layout.
 
     ``insights`` optionally supplies stage texts per account (``account_id,
     expense_text, advice_text, forecast_text``); they are added as a last

@@ -1,6 +1,6 @@
 """Budget, portfolio and alert policy.
 
-The defaults are the application's published rules.  A caller can build a
+The defaults are the standard budgeting rules below.  A caller can build a
 different ``Policy`` and pass it to any operator.  Policy tables are a handful
 of rows, so operators use them as inline arrays and maps inside expressions
 rather than as joined tables.
@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The ten category labels the application knows, in its own order.
+# The ten known category labels, in their standard order.
 KNOWN_CATEGORIES = (
     "Housing",
     "Food & Dining",
@@ -55,7 +55,7 @@ GOAL_BOOSTS = (
 NEEDS_CATEGORIES = ("Housing", "Transportation", "Utilities", "Healthcare")
 WANTS_CATEGORIES = ("Food & Dining", "Entertainment", "Shopping", "Others")
 
-# Portfolio per risk tolerance: (position, asset, weight), in the application's order.
+# Portfolio per risk tolerance: (position, asset, weight), in position order.
 PORTFOLIOS = (
     ("conservative", 1, "High-Yield Savings/CDs", "0.50"),
     ("conservative", 2, "Bond Index Funds", "0.40"),
@@ -72,7 +72,7 @@ DEFAULT_RISK = "moderate"
 
 @dataclass(frozen=True)
 class Policy:
-    """Every tunable constant of the analyses, with the application's defaults."""
+    """Every tunable constant of the analyses, with the standard defaults."""
 
     budget_shares: tuple = BUDGET_SHARES
     boost_funding: tuple = BOOST_FUNDING_CATEGORIES
