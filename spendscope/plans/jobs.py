@@ -46,42 +46,52 @@ def account_month_category_totals(spark: SparkSession, folder: str) -> DataFrame
 
 
 def spending_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and category: total spent, transactions with an amount, and mean per transaction."""
     return sp.spending_summary(_analysis(spark, folder, False).totals)
 
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, total spending in each calendar month that has dated rows."""
     return _analysis(spark, folder, False).monthly
 
 
 def category_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, each category's total and its share of all the account's spending."""
     return sp.category_breakdown(_analysis(spark, folder, False).totals)
 
 
 def expense_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: date range, total spent, rows, months with spending and mean monthly spend."""
     return _analysis(spark, folder, False).overview
 
 
 def top_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, the five largest transactions."""
     return sp.top_transactions(read_ledger(spark, folder), 5)
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, the three categories with the largest totals."""
     return sp.top_categories(_analysis(spark, folder, False).totals, 3)
 
 
 def category_monthly_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and category, the total divided by the account's months with spending."""
     return _analysis(spark, folder, False).monthly_average
 
 
 def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles and upper outlier fence per account and category with at least three rows."""
     return anom.iqr_fences(read_ledger(spark, folder))
 
 
 def approx_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles and fences from a bounded-memory quantile sketch, for very large groups."""
     return anom.approx_iqr_fences(read_ledger(spark, folder))
 
 
 def iqr_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions strictly above their account and category's upper fence, with the account's count."""
     return _analysis(spark, folder, False).anomalies
 
 
@@ -89,42 +99,52 @@ def iqr_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def goal_savings_boost(spark: SparkSession, folder: str) -> DataFrame:
+    """Per profile, the savings share earned by goal keywords and its monthly amount."""
     return _analysis(spark, folder).boost
 
 
 def goal_aware_allocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per profile, the nine recommended budget lines after the goal boost."""
     return _analysis(spark, folder).allocations
 
 
 def budget_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per profile, the needs, wants and savings targets of the 50/30/20 rule."""
     return _analysis(spark, folder).targets
 
 
 def budget_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per budgeted account and category, monthly actual against recommended."""
     return _analysis(spark, folder).variance
 
 
 def budget_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Per budgeted account, each budget line beside its monthly actual, flagged when over."""
     return _analysis(spark, folder).vs_actual
 
 
 def budget_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Per budgeted account, the share of the needs, wants and savings targets in use."""
     return _analysis(spark, folder).utilization
 
 
 def savings_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per budgeted account, monthly savings, savings rate and annual savings."""
     return _analysis(spark, folder).savings
 
 
 def emergency_fund_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account with spending, six months of mean spending."""
     return bud.emergency_fund_target(_analysis(spark, folder, False).overview)
 
 
 def overspending_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Per budgeted account, categories over their line by more than the threshold, ranked."""
     return _analysis(spark, folder).overspending
 
 
 def investment_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per budgeted account, 70% of positive savings split over the risk's portfolio."""
     return _analysis(spark, folder).investments
 
 
@@ -139,10 +159,12 @@ def advice_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overspending_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Across accounts, how many overspend in each category and by how much."""
     return adv.overspending_prevalence(_analysis(spark, folder).overspending)
 
 
 def population_kpi_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Across accounts, savings health per resolved risk tolerance."""
     a = _analysis(spark, folder)
     return adv.population_kpi_rollup(a.savings, a.profiles, a.trends, a.policy)
 
@@ -151,34 +173,42 @@ def population_kpi_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's observed months numbered in order, gaps closed up, with its last month."""
     return _analysis(spark, folder, False).indexed
 
 
 def linear_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of each account's monthly totals against month position."""
     return fc.linear_trend(_analysis(spark, folder, False).fit)
 
 
 def residual_std(spark: SparkSession, folder: str) -> DataFrame:
+    """Population standard deviation of each account's trend-line residuals."""
     return fc.residual_std(_analysis(spark, folder, False).fit)
 
 
 def monthly_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, mean and spread of monthly totals and the highest and lowest month."""
     return fc.monthly_statistics(_analysis(spark, folder, False).fit)
 
 
 def trend_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, increasing / decreasing / stable by the slope cut-off, with slope as % of mean."""
     return _analysis(spark, folder, False).trends
 
 
 def spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, the next three months along the trend line, never below zero."""
     return _analysis(spark, folder, False).forecast
 
 
 def forecast_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, the mean forecast and its change from the historical mean."""
     return fc.forecast_summary(_analysis(spark, folder, False).fit)
 
 
 def forecast_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, the last actual month and three forecasts with lower and upper bands."""
     return fc.forecast_band(_analysis(spark, folder, False).fit)
 
 
@@ -189,14 +219,17 @@ def forecast_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and category, three months ahead on the category's own trend line."""
     return fc.category_forecast(_analysis(spark, folder, False).totals)
 
 
 def category_forecast_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Category forecasts with months as rows and one column per known category."""
     return fc.category_forecast_pivot(fc.category_forecast(_analysis(spark, folder, False).totals))
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each prefix of months would have predicted the next observed month."""
     return fc.forecast_backtest(_analysis(spark, folder, False).indexed)
 
 
@@ -210,10 +243,12 @@ def dedupe_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, counts of repeats, superseded versions, nulls, unknown labels, late and future rows."""
     return led.ledger_quality_checks(read_ledger(spark, folder))
 
 
 def profile_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each profile against the form's limits, and whether its account has ledger rows."""
     return led.profile_validation(read_profiles(spark, folder), read_ledger(spark, folder))
 
 
@@ -263,6 +298,7 @@ def check_ledger(ledger: DataFrame) -> None:
 
 
 def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ledger account, the headline figures and alerts."""
     return rep.kpi_scorecard(_analysis(spark, folder))
 
 
@@ -294,22 +330,27 @@ def analyze_one_account(spark: SparkSession, folder: str, account_id: int | None
 
 
 def expense_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ledger account, the expense facts as one text block."""
     return rep.expense_digest(_analysis(spark, folder, False))
 
 
 def budget_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per budgeted account, the budget facts as one text block."""
     return rep.budget_digest(_analysis(spark, folder))
 
 
 def advice_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per advised account, the advice facts as one text block."""
     return rep.advice_digest(_analysis(spark, folder))
 
 
 def forecast_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per forecast account, the forecast facts as one text block."""
     return rep.forecast_digest(_analysis(spark, folder, False))
 
 
 def executive_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per analysed account, the executive summary text."""
     return rep.executive_report(_analysis(spark, folder))
 
 
@@ -321,6 +362,7 @@ def export_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def question_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Each chat question with its account's seven facts, or a notice without an analysis."""
     return rep.question_context(_analysis(spark, folder), read_questions(spark, folder))
 
 
