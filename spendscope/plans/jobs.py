@@ -24,16 +24,29 @@ from spendscope.operators import spending as sp
 from spendscope.plans import ingest
 from spendscope.plans.analysis import Analysis
 from spendscope.plans.store import TableStore
+from spendscope.session import ensure_checkpoint_dir
 from spendscope.sources import expense_csv
 from spendscope.sources import report_files as files
 from spendscope.sources import uploads as upl
 from spendscope.sources.tables import read_ledger, read_profiles, read_questions, read_rules, read_uploads
 
 
-def _analysis(spark: SparkSession, folder: str, with_profiles: bool = True) -> Analysis:
+def _analysis(spark: SparkSession, folder: str, with_profiles: bool = True, shared: bool = False) -> Analysis:
+    """The wiring over the folder's tables.
+
+    With ``shared``, the per-account, month and category aggregate is computed
+    once and checkpointed to the session's checkpoint folder, so a job that
+    derives several results from it reads it back instead of aggregating the
+    ledger again for each of them (Spark does not reuse the aggregate across
+    branches whose columns were pruned differently).
+    """
     ledger = read_ledger(spark, folder)
     profiles = read_profiles(spark, folder) if with_profiles else None
-    return Analysis(ledger, profiles)
+    if not shared:
+        return Analysis(ledger, profiles)
+    ensure_checkpoint_dir(spark)
+    totals = sp.account_month_category_totals(ledger).checkpoint(eager=True)
+    return Analysis(ledger, profiles, totals=totals)
 
 
 # -- expense stage -----------------------------------------------------------
@@ -150,12 +163,12 @@ def investment_allocation(spark: SparkSession, folder: str) -> DataFrame:
 
 def budget_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The budget stage, published as a table."""
-    return TableStore.for_session(spark).publish(_analysis(spark, folder).plan, "budget_plan")
+    return TableStore.for_session(spark).publish(_analysis(spark, folder, shared=True).plan, "budget_plan")
 
 
 def advice_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The advice stage, published as a table."""
-    return TableStore.for_session(spark).publish(_analysis(spark, folder).advice, "advice_summary")
+    return TableStore.for_session(spark).publish(_analysis(spark, folder, shared=True).advice, "advice_summary")
 
 
 def overspending_prevalence(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,7 +312,7 @@ def check_ledger(ledger: DataFrame) -> None:
 
 def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per ledger account, the headline figures and alerts."""
-    return rep.kpi_scorecard(_analysis(spark, folder))
+    return rep.kpi_scorecard(_analysis(spark, folder, shared=True))
 
 
 def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,32 +344,32 @@ def analyze_one_account(spark: SparkSession, folder: str, account_id: int | None
 
 def expense_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Per ledger account, the expense facts as one text block."""
-    return rep.expense_digest(_analysis(spark, folder, False))
+    return rep.expense_digest(_analysis(spark, folder, False, shared=True))
 
 
 def budget_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Per budgeted account, the budget facts as one text block."""
-    return rep.budget_digest(_analysis(spark, folder))
+    return rep.budget_digest(_analysis(spark, folder, shared=True))
 
 
 def advice_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Per advised account, the advice facts as one text block."""
-    return rep.advice_digest(_analysis(spark, folder))
+    return rep.advice_digest(_analysis(spark, folder, shared=True))
 
 
 def forecast_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Per forecast account, the forecast facts as one text block."""
-    return rep.forecast_digest(_analysis(spark, folder, False))
+    return rep.forecast_digest(_analysis(spark, folder, False, shared=True))
 
 
 def executive_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per analysed account, the executive summary text."""
-    return rep.executive_report(_analysis(spark, folder))
+    return rep.executive_report(_analysis(spark, folder, shared=True))
 
 
 def export_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write every executive report as text under a new folder version, and read them back."""
-    reports = rep.executive_report(_analysis(spark, folder))
+    reports = rep.executive_report(_analysis(spark, folder, shared=True))
     path = TableStore.for_session(spark).publish_with("exported_reports", lambda p: files.write_reports(reports, p))
     return files.read_reports(spark, path)
 
