@@ -405,3 +405,8 @@ def monthly_budget_history(spark: SparkSession, folder: str) -> DataFrame:
     current = led.dedupe_ledger(read_ledger(spark, folder))
     allocations = _analysis(spark, folder).allocations
     return bud.monthly_budget_history(current, allocations)
+
+
+def duplicate_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    """Current transactions that look like the same purchase entered under another txn_id."""
+    return led.duplicate_suspects(led.dedupe_ledger(read_ledger(spark, folder)))
