@@ -408,5 +408,5 @@ def monthly_budget_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_suspects(spark: SparkSession, folder: str) -> DataFrame:
-    """Current transactions that look like the same purchase entered under another txn_id."""
+    """Current transactions with the same account, date and amount as another txn_id: possible double entries."""
     return led.duplicate_suspects(led.dedupe_ledger(read_ledger(spark, folder)))
