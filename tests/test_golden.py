@@ -258,3 +258,21 @@ def test_optional_prose_is_cut(golden, spark):
     assert digest[-2:] == ["Expense Analysis: " + "x" * 500, "Budget Plan: " + "b" * 400]
     plain = one(rep.executive_report(golden))["report"].split("\n")
     assert plain[-1].startswith("  Next Month Estimate: $3,619.30")
+
+
+def test_duplicate_suspects(spark):
+    from spendscope.operators import ledger as led
+
+    day = dt.date(2025, 3, 1)
+    # Made-up deliveries: txn 1 re-delivered (not a duplicate), txns 2 and 3 same day and amount,
+    # txn 4 same day and amount but another account.
+    rows = [
+        (1, 1, day, D("12.50"), "Food & Dining", "Corner deli", LOADED),
+        (1, 1, day, D("12.50"), "Food & Dining", "Corner deli", LOADED + dt.timedelta(days=1)),
+        (2, 1, day, D("40.00"), "Shopping", "Megamart #1", LOADED),
+        (3, 1, day, D("40.00"), "Shopping", "Megamart  #1", LOADED),
+        (4, 2, day, D("40.00"), "Shopping", "Megamart #1", LOADED),
+    ]
+    current = led.dedupe_ledger(spark.createDataFrame(rows, LEDGER_SCHEMA))
+    got = sorted((r["txn_id"], r["n_same"]) for r in led.duplicate_suspects(current).collect())
+    assert got == [(2, 2), (3, 2)]
