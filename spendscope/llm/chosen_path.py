@@ -216,3 +216,14 @@ def _links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         return compare(rows["mark"].tolist(), sets, np.array(rows["buckets"].tolist()), key[0], rows["side"].to_numpy())
 
     return members.groupBy("bucket", "low", "high").applyInPandas(linked, "mark binary, root binary, links long")
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The document with the smallest id of each class of near duplicates, with all columns of ``docs``.
+
+    Rows that repeat an id and a text are copies, of which one stays.  Rows
+    without an id belong to no class and all stay.
+    """
+    kept = near_duplicates(docs).filter("doc_id = class_id").select("doc_id").distinct()
+    unique = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return unique.select(docs.columns).union(docs.filter("doc_id IS NULL"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import string
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,3 +81,14 @@ class WordCache(dict):
             self.clear()
         self[word] = value
         return value
+
+
+def filtered(docs: DataFrame, keep: Callable[[], Callable[[str | None], bool]]) -> DataFrame:
+    """The rows of ``docs`` whose text passes the test that ``keep()`` makes in each task, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = keep()
+        for batch in batches:
+            yield batch.filter(pa.array([passes(t.as_py()) for t in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import chosen_path, cover_tree, decontaminate, quality, sentencepiece_codec, subword_ids, token_blocks, toxicity
+from spendscope.llm import chosen_path, cover_tree, decontaminate, host_trust, lattice_lm, quality, sentencepiece_codec, subword_ids, token_blocks, toxicity
 from spendscope.llm.common import crc_remainder, materialize, read_table, tokenizer_file
 from spendscope.session import work_dir
 
@@ -73,3 +73,25 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates and the number of different texts it is linked to."""
     return chosen_path.near_duplicates(read_table(spark, folder, "documents"))
+
+
+PAGE_RULES = [
+    host_trust.Rule("allow", "org"),
+    host_trust.Rule("block", "example.org", "/es/"),
+    host_trust.Rule("block", "example.org", "/en/1"),
+    host_trust.Rule("allow", "com", "/fr/"),
+    host_trust.Rule("block", "com", "/de/"),
+]
+
+
+def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may be used, by rules and by its host's standing in the link graph."""
+    return host_trust.judge(read_table(spark, folder, "pages"), PAGE_RULES)
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a lattice model learnt from six sevenths of them."""
+    held_out = crc_remainder(F.col("doc_id"), 7) == 2
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = lattice_lm.score_documents(docs, held_out, lattice_lm.vocabulary(tokenizer_file(PIECES)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendscope.llm.common import known_labels
+from spendscope.llm.common import filtered, known_labels
 
 UPPER = bytes(range(65, 91))
 LOWER = bytes(range(97, 123))
@@ -156,3 +156,8 @@ def score(statistics_: DataFrame, model: Discriminant | None, key: str = "doc_id
 def train(statistics_: DataFrame, labels: DataFrame, label: str, held_out: Column) -> Discriminant | None:
     """Fit to the labelled documents for which ``held_out`` is false."""
     return fit(statistics_.join(known_labels(labels, label, held_out), "doc_id"))
+
+
+def keep_good(docs: DataFrame, model: Discriminant | None) -> DataFrame:
+    """The rows of ``docs`` that score at least 0.5; all of them without a model."""
+    return filtered(docs, lambda: lambda text: not model or bool(model.scores(np.array([statistics(text)]))[0] >= 0.5))

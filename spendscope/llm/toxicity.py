@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendscope.llm.common import known_labels
+from spendscope.llm.common import filtered, known_labels
 
 SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
@@ -151,3 +151,8 @@ def score(docs: DataFrame, model: Classifier | None, key: str = "doc_id") -> Dat
 def train(docs: DataFrame, labels: DataFrame, label: str, held_out: Column) -> Classifier | None:
     """Fit to the labelled documents for which ``held_out`` is false."""
     return fit(docs, known_labels(labels, label, held_out))
+
+
+def drop_toxic(docs: DataFrame, model: Classifier | None) -> DataFrame:
+    """The rows of ``docs`` that score below 0.5; all of them without a model."""
+    return filtered(docs, lambda: lambda text: not model or model.score(text_slots(text)) < 0.5)
