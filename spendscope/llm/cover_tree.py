@@ -141,8 +141,8 @@ def top_k(vectors: DataFrame, is_query, k: int) -> DataFrame:
     data = rows.withColumn("d", block(data_blocks)).withColumn("q", every(query_blocks))
     queries = rows.filter(is_query).withColumn("q", block(query_blocks)).withColumn("d", every(data_blocks))
 
-    def pair(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        matrices = [np.array(x["vector"].tolist(), float).reshape(len(x), -1) for x in (some, others)]
+    def pair(key: tuple, some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        matrices = [np.array(x["vector"].tolist(), float).reshape(len(x), key[0]) for x in (some, others)]
         return search(matrices[0], some["vec_id"].to_numpy("int64"), matrices[1], others["vec_id"].to_numpy("int64"), k)
 
     keys = ["size", "q", "d"]
