@@ -246,204 +246,131 @@ def question_context(a: Analysis, questions: DataFrame) -> DataFrame:
 
 
 # -- digests -----------------------------------------------------------------
+#
+# A digest is a list of named facts for a writer: "name = value; value", and for
+# tables a "[name: columns]" line with one "value; value" line for each row.
+
+
+def _values(*values: Column) -> Column:
+    """Values in one line; a missing one is a dash."""
+    return F.concat_ws("; ", *(F.coalesce(v.cast("string"), F.lit("-")) for v in values))
+
+
+def _fact(name: str, *values: Column) -> Column:
+    return F.concat(F.lit(f"{name} = "), _values(*values))
+
+
+def _table(name: str, columns: str, rows: str) -> Column:
+    return F.concat(F.lit(f"[{name}: {columns}]\n"), F.coalesce(F.col(rows), F.lit("(none)")))
+
+
+def _rows(table: DataFrame, order: list[Column], name: str, *values: Column) -> DataFrame:
+    """Each account's rows of ``table`` as lines in the column ``name``."""
+    return table.groupBy("account_id").agg(_sorted_lines(order, _values(*values)).alias(name))
+
+
+def _digest(base: DataFrame, tables: list[DataFrame], facts: list[Column]) -> DataFrame:
+    for table in tables:
+        base = base.join(table, "account_id", "left")
+    return base.select("account_id", F.concat_ws("\n", *facts).alias("digest"))
 
 
 def expense_digest(a: Analysis) -> DataFrame:
-    """Per ledger account, the expense facts a writer needs, as one text block.
+    """Per ledger account, the expense facts a writer needs, as one text.
 
-    Every anomaly of the account is listed, so an account's digest grows with
-    its number of outliers.
+    Every outlier of the account is listed, so an account's digest grows with
+    their number.
     """
-    cats = sp.spending_summary(a.totals).groupBy("account_id").agg(
-        _sorted_lines(
-            [-F.col("total"), F.col("category")],
-            F.concat(
-                F.lit("  "), F.col("category"), F.lit(": total "), money(F.col("total")), F.lit(" | "),
-                F.col("transactions").cast("string"), F.lit(" transactions | mean "),
-                F.coalesce(money(F.col("avg_per_transaction")), F.lit("n/a")),
-            ),
-        ).alias("by_category")
-    )
-    months = a.monthly.groupBy("account_id").agg(
-        _sorted_lines([F.col("month")], F.concat(F.lit("  "), _ym(F.col("month")), F.lit(": "), money(F.col("total")))).alias(
-            "by_month"
-        )
-    )
-    shares = sp.category_breakdown(a.totals).groupBy("account_id").agg(
-        _sorted_lines(
-            [-F.col("total"), F.col("category")],
-            F.concat(F.lit("  "), F.col("category"), F.lit(": "), F.coalesce(_num(F.col("pct")), F.lit("n/a")), F.lit("%")),
-        ).alias("shares")
+    largest_first = [-F.col("total"), F.col("category")]
+    purchase = [F.col("date"), money(F.col("amount")), F.col("category"), F.col("description")]
+    outliers = a.anomalies.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("n_outliers"),
+        _sorted_lines([-F.col("amount"), F.col("txn_id"), F.col("loaded_at")], _values(*purchase)).alias("outliers"),
     )
+    tables = [
+        _rows(sp.spending_summary(a.totals), largest_first, "categories", F.col("category"), money(F.col("total")),
+              F.col("transactions"), money(F.col("avg_per_transaction"))),
+        _rows(a.monthly, [F.col("month")], "months", _ym(F.col("month")), money(F.col("total"))),
+        _rows(sp.category_breakdown(a.totals), largest_first, "shares", F.col("category"), _num(F.col("pct"))),
+        _rows(sp.top_transactions(a.ledger, 5), [F.col("rank")], "largest", F.col("rank"), *purchase),
+        outliers,
+    ]
+    return _digest(a.overview, tables, [
+        _fact("dates", F.col("first_date"), F.col("last_date")),
+        _fact("spent, months", money(F.col("total_spent")), F.col("n_months")),
+        _fact("spent per month", money(F.col("avg_monthly"))),
+        _fact("purchases", F.col("n_transactions")),
+        _table("categories", "name; spent; purchases; mean", "categories"),
+        _table("months", "month; spent", "months"),
+        _table("shares", "category; percent", "shares"),
+        _table("largest purchases", "rank; date; amount; category; text", "largest"),
+        _fact("outliers", F.coalesce("n_outliers", F.lit(0))),
+        _table("outliers", "date; amount; category; text", "outliers"),
+    ])
 
-    def txn_line(prefix: Column) -> Column:
-        return F.concat(
-            prefix, F.coalesce(F.col("date").cast("string"), F.lit("no date")), F.lit(" "), money(F.col("amount")),
-            F.lit(" "), F.coalesce(F.col("category"), F.lit("(no category)")), F.lit(" "),
-            F.coalesce(F.col("description"), F.lit("")),
-        )
 
-    top = sp.top_transactions(a.ledger, 5).groupBy("account_id").agg(
-        _sorted_lines([F.col("rank")], txn_line(F.concat(F.lit("  "), F.col("rank").cast("string"), F.lit(". ")))).alias("top5")
-    )
-    anomalies = a.anomalies.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("n_anom"),
-        _sorted_lines([-F.col("amount"), F.col("txn_id"), F.col("loaded_at")], txn_line(F.lit("  "))).alias("anom"),
-    )
-    base = (
-        a.overview.join(cats, "account_id", "left")
-        .join(months, "account_id", "left")
-        .join(shares, "account_id", "left")
-        .join(top, "account_id", "left")
-        .join(anomalies, "account_id", "left")
-    )
-    n_anom = F.coalesce(F.col("n_anom"), F.lit(0))
-    parts = [
-        F.concat(F.lit("Period Covered: "), F.coalesce(F.col("first_date").cast("string"), F.lit("n/a")), F.lit(" to "),
-                 F.coalesce(F.col("last_date").cast("string"), F.lit("n/a"))),
-        F.concat(F.lit("Total Spent: "), money(F.col("total_spent")), F.lit(" over "), F.col("n_months").cast("string"), F.lit(" months")),
-        F.concat(F.lit("Average Monthly Spending: "), F.coalesce(money(F.col("avg_monthly")), F.lit("n/a"))),
-        F.concat(F.lit("Total Transactions: "), F.col("n_transactions").cast("string")),
-        F.lit(""),
-        F.lit("Spending by Category:"),
-        F.coalesce(F.col("by_category"), F.lit("  none")),
-        F.lit(""),
-        F.lit("Monthly Totals:"),
-        F.coalesce(F.col("by_month"), F.lit("  none")),
-        F.lit(""),
-        F.lit("Category Share (%):"),
-        F.coalesce(F.col("shares"), F.lit("  none")),
-        F.lit(""),
-        F.lit("Top 5 Largest Transactions:"),
-        F.coalesce(F.col("top5"), F.lit("  none")),
-        F.lit(""),
-        F.concat(F.lit("Anomalous Transactions ("), n_anom.cast("string"), F.lit(" flagged by IQR method):")),
-        F.coalesce(F.col("anom"), F.lit("  None detected")),
-    ]
-    return base.select("account_id", F.concat_ws("\n", *parts).alias("digest"))
+def _goals(a: Analysis) -> DataFrame:
+    return a.profiles.select("account_id", F.coalesce("financial_goals", F.lit("")).alias("goals"))
 
 
 def budget_digest(a: Analysis) -> DataFrame:
-    """Per budgeted account: income, spending, savings rate, goals, boost note, targets, category table."""
-    table = a.variance.groupBy("account_id").agg(
-        _sorted_lines(
-            [F.col("category")],
-            F.concat(
-                F.lit("  "), F.col("category"), F.lit(": Current "), money(F.col("monthly_actual")),
-                F.lit("/mo | Recommended "), money(F.col("recommended")), F.lit("/mo | Delta "), _signed_money(F.col("delta")),
-            ),
-        ).alias("table")
-    )
-    goals = a.profiles.select("account_id", F.coalesce(F.col("financial_goals"), F.lit("")).alias("goals"))
-    base = a.plan.join(goals, "account_id", "left").join(table, "account_id", "left")
-    boost_note = F.when(
-        F.col("boost") > 0,
-        F.concat(
-            F.lit("Goal boost: "), F.format_number(F.col("boost") * 100, 0), F.lit("% of income, "),
-            money(F.col("boost_amount")), F.lit(" more saved per month"),
-        ),
-    )
-    parts = [
-        F.concat(F.lit("Monthly Income: "), money(F.col("monthly_income"))),
-        F.concat(F.lit("Average Monthly Spending: "), money(F.col("avg_monthly"))),
-        F.concat(F.lit("Current Savings Rate: "), percent1(F.col("savings_rate")), F.lit("%")),
-        F.concat(F.lit("Financial Goals: "), F.coalesce(F.col("goals"), F.lit(""))),
-        boost_note,
-        F.lit(""),
-        F.lit("50/30/20 Targets (goal-adjusted):"),
-        F.concat(F.lit("  Needs: "), money(F.col("needs_budget"))),
-        F.concat(F.lit("  Wants: "), money(F.col("wants_budget"))),
-        F.concat(F.lit("  Savings: "), money(F.col("savings_budget"))),
-        F.lit(""),
-        F.lit("Category Breakdown (monthly avg vs recommended):"),
-        F.coalesce(F.col("table"), F.lit("  none")),
-    ]
-    return base.select("account_id", F.concat_ws("\n", *parts).alias("digest"))
+    """Per budgeted account: income, spending, savings rate, goals, boost, targets, and each budget line."""
+    lines = _rows(a.variance, [F.col("category")], "lines", F.col("category"), money(F.col("monthly_actual")),
+                  money(F.col("recommended")), _signed_money(F.col("delta")))
+    boost = _fact("added to savings for these goals", F.concat(F.format_number(F.col("boost") * 100, 0), F.lit("%")), money(F.col("boost_amount")))
+    return _digest(a.plan, [_goals(a), lines], [
+        _fact("income per month", money(F.col("monthly_income"))),
+        _fact("spent per month", money(F.col("avg_monthly"))),
+        _fact("percent saved", percent1(F.col("savings_rate"))),
+        _fact("goals", F.coalesce("goals", F.lit(""))),
+        F.when(F.col("boost") > 0, boost),
+        _fact("targets for needs, wants, savings", money(F.col("needs_budget")), money(F.col("wants_budget")), money(F.col("savings_budget"))),
+        _table("budget lines", "category; spent; planned; difference", "lines"),
+    ])
 
 
 def advice_digest(a: Analysis, prose: DataFrame | None = None) -> DataFrame:
     """Per advised account: savings, risk, goals, threshold, ranked overspending, portfolio, emergency fund.
 
     ``prose`` optionally supplies earlier stage texts per account
-    (``account_id, expense_text, budget_text``); they are appended, the
-    expense text whole and the budget text cut to its first 400 characters.
+    (``account_id, expense_text, budget_text``); they follow whole.
     """
-    over = a.overspending.groupBy("account_id").agg(
-        _sorted_lines(
-            [F.col("rank")],
-            F.concat(
-                F.lit("  "), F.col("rank").cast("string"), F.lit(". "), F.col("category"), F.lit(": actual "),
-                money(F.col("monthly_actual")), F.lit("/mo vs recommended "), money(F.col("recommended")),
-                F.lit("/mo (excess "), money(F.col("excess")), F.lit(")"),
-            ),
-        ).alias("over")
-    )
-    portfolio = a.investments.groupBy("account_id").agg(
-        _sorted_lines(
-            [F.col("position")],
-            F.concat(
-                F.lit("  "), F.col("asset"), F.lit(" ("), F.format_number(F.col("weight") * 100, 0), F.lit("%): "),
-                money(F.col("monthly_amount")), F.lit("/month"),
-            ),
-        ).alias("portfolio")
-    )
-    goals = a.profiles.select("account_id", F.coalesce(F.col("financial_goals"), F.lit("")).alias("goals"))
-    base = a.advice.join(goals, "account_id", "left").join(over, "account_id", "left").join(portfolio, "account_id", "left")
-    parts = [
-        F.concat(F.lit("Monthly Income: "), money(F.col("monthly_income"))),
-        F.concat(F.lit("Average Monthly Spending: "), money(F.col("avg_monthly"))),
-        F.concat(F.lit("Monthly Savings: "), money(F.col("monthly_savings")), F.lit(" (savings rate "),
-                 percent1(F.col("savings_rate")), F.lit("%)")),
-        F.concat(F.lit("Risk Tolerance: "), F.col("risk")),
-        F.concat(F.lit("Financial Goals: "), F.coalesce(F.col("goals"), F.lit(""))),
-        F.concat(F.lit("Overspending Threshold: "), money(F.col("threshold"))),
-        F.lit("Overspending Categories (ranked by excess):"),
-        F.coalesce(F.col("over"), F.lit("  None")),
-        F.concat(F.lit("Investment Allocation (investable "), money(F.col("investable_monthly")), F.lit("/month):")),
-        F.coalesce(F.col("portfolio"), F.lit("  none")),
-        F.concat(F.lit("Emergency Fund Target: "), money(F.col("emergency_fund_target"))),
+    over = _rows(a.overspending, [F.col("rank")], "over", F.col("rank"), F.col("category"), money(F.col("monthly_actual")),
+                 money(F.col("recommended")), money(F.col("excess")))
+    portfolio = _rows(a.investments, [F.col("position")], "portfolio", F.col("asset"),
+                      F.concat(F.format_number(F.col("weight") * 100, 0), F.lit("%")), money(F.col("monthly_amount")))
+    tables = [_goals(a), over, portfolio]
+    facts = [
+        _fact("income per month", money(F.col("monthly_income"))),
+        _fact("spent per month", money(F.col("avg_monthly"))),
+        _fact("saved per month, percent", money(F.col("monthly_savings")), percent1(F.col("savings_rate"))),
+        _fact("risk", F.col("risk")),
+        _fact("goals", F.coalesce("goals", F.lit(""))),
+        _fact("overspending counts from", money(F.col("threshold"))),
+        _table("over budget", "rank; category; spent; planned; excess", "over"),
+        _table("portfolio", "asset; share; per month", "portfolio"),
+        _fact("emergency fund", money(F.col("emergency_fund_target"))),
     ]
     if prose is not None:
-        base = base.join(prose.select("account_id", "expense_text", "budget_text"), "account_id", "left")
-        parts += [
-            F.when(F.col("expense_text").isNotNull(), F.concat(F.lit("Expense Analysis: "), F.col("expense_text"))),
-            F.when(
-                F.col("budget_text").isNotNull(),
-                F.concat(F.lit("Budget Plan: "), F.substring(F.col("budget_text"), 1, 400)),
-            ),
-        ]
-    return base.select("account_id", F.concat_ws("\n", *parts).alias("digest"))
+        tables.append(prose.select("account_id", "expense_text", "budget_text"))
+        facts += [F.when(F.col(c).isNotNull(), _fact(name, F.col(c))) for name, c in (("on expenses", "expense_text"), ("on the budget", "budget_text"))]
+    return _digest(a.advice, tables, facts)
 
 
 def forecast_digest(a: Analysis) -> DataFrame:
     """Per forecast account: monthly history, statistics, trend, predictions and predicted change."""
-    history = a.monthly.groupBy("account_id").agg(
-        _sorted_lines([F.col("month")], F.concat(F.lit("  "), _ym(F.col("month")), F.lit(": "), money(F.col("total")))).alias(
-            "history"
-        )
-    )
-    preds = a.forecast.groupBy("account_id").agg(
-        _sorted_lines(
-            [F.col("horizon")], F.concat(F.lit("  "), _ym(F.col("month")), F.lit(": "), money(F.col("predicted")))
-        ).alias("preds")
-    )
-    stats = fc.monthly_statistics(a.fit)
-    base = (
-        a.forecast_stage.select("account_id", "trend", "trend_pct", "avg_predicted", "predicted_change")
-        .join(stats, "account_id")
-        .join(history, "account_id", "left")
-        .join(preds, "account_id", "left")
-    )
-    parts = [
-        F.lit("Monthly History:"),
-        F.col("history"),
-        F.concat(F.lit("Average: "), money(F.col("avg_historical")), F.lit(" | Std Dev: "), money(F.col("std_dev"))),
-        F.concat(F.lit("Highest: "), _ym(F.col("max_month")), F.lit(" ("), money(F.col("max_total")), F.lit(") | Lowest: "),
-                 _ym(F.col("min_month")), F.lit(" ("), money(F.col("min_total")), F.lit(")")),
-        F.concat(F.lit("Trend: "), F.col("trend"), F.lit(" ("), signed_percent1(F.col("trend_pct")), F.lit("%/month)")),
-        F.lit("Predictions:"),
-        F.col("preds"),
-        F.concat(F.lit("Average Predicted: "), money(F.col("avg_predicted"))),
-        F.concat(F.lit("Predicted Change: "), _signed_money(F.col("predicted_change"))),
+    stage = a.forecast_stage.select("account_id", "trend", "trend_pct", "avg_predicted", "predicted_change")
+    tables = [
+        _rows(a.monthly, [F.col("month")], "history", _ym(F.col("month")), money(F.col("total"))),
+        _rows(a.forecast, [F.col("horizon")], "ahead", _ym(F.col("month")), money(F.col("predicted"))),
     ]
-    return base.select("account_id", F.concat_ws("\n", *parts).alias("digest"))
+    return _digest(stage.join(fc.monthly_statistics(a.fit), "account_id"), tables, [
+        _table("months so far", "month; spent", "history"),
+        _fact("mean, standard deviation", money(F.col("avg_historical")), money(F.col("std_dev"))),
+        _fact("highest month", _ym(F.col("max_month")), money(F.col("max_total"))),
+        _fact("lowest month", _ym(F.col("min_month")), money(F.col("min_total"))),
+        _fact("trend, percent per month", F.col("trend"), signed_percent1(F.col("trend_pct"))),
+        _table("months ahead", "month; predicted", "ahead"),
+        _fact("mean predicted", money(F.col("avg_predicted"))),
+        _fact("predicted change", _signed_money(F.col("predicted_change"))),
+    ])

@@ -321,8 +321,8 @@ def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
     The shared aggregate is published first, so every stage reads it back from
     storage rather than carrying the ledger scan in its lineage.
     """
+    check_ledger(spark.read.parquet(f"{folder}/ledger.parquet"))  # before columns are selected by name
     ledger = read_ledger(spark, folder)
-    check_ledger(ledger)
     store = TableStore.for_session(spark)
     totals = store.publish(sp.account_month_category_totals(ledger), "account_month_category_totals")
     analysis = Analysis(ledger, read_profiles(spark, folder), totals=totals)

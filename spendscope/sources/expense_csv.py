@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 REQUIRED_COLUMNS = ("amount", "category", "date", "description")
 
-_DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
-_AMOUNT_RE = r"^-?\d+(\.\d+)?$"
+_DATE_RE = r"^\d{4}-\d{2}-\d{2}\z"
+_AMOUNT_RE = r"^-?\d+(\.\d+)?\z"
 
 
 def read_expense_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -27,7 +27,8 @@ def read_expense_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)  # quoted fields may hold line breaks
+        .option("enforceSchema", False)  # files whose headers differ fail instead of being misread
         .option("mode", "FAILFAST")
         .csv(path)
     )

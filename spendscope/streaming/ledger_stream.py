@@ -39,10 +39,10 @@ CHANGE_SCHEMA = (
 
 def read_ledger_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The ledger table's files read as a stream with the fixed ledger schema."""
-    reader = spark.readStream.schema(LEDGER_SCHEMA).option("pathGlobFilter", "ledger*.parquet")
+    reader = spark.readStream.schema(LEDGER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/ledger*.parquet")  # single files and folders of part files
 
 
 def delivery_history(deliveries: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from spendscope.operators import anomalies as anom
 from spendscope.plans.analysis import Analysis
 from spendscope.sources.tables import LEDGER_SCHEMA, PROFILES_SCHEMA
 
-# Made-up sample household: amounts per category and month (April to June 2025).
+# Published sample data of one household: amounts per category and month (April to June 2025).
 SAMPLE = {
     "Housing": [[1500], [1500], [1500]],
     "Food & Dining": [[280, 65, 35, 220], [295, 85, 40, 250], [310, 95, 45, 275]],
@@ -255,7 +255,7 @@ def test_optional_prose_is_cut(golden, spark):
     assert report[-4:] == ["INSIGHTS", "  Expenses: " + "e" * 250, "  Advice: " + "a" * 250, "  Forecast: " + "f" * 200]
     prose = spark.createDataFrame([(1, "x" * 500, "b" * 500)], "account_id long, expense_text string, budget_text string")
     digest = one(rep.advice_digest(golden, prose))["digest"].split("\n")
-    assert digest[-2:] == ["Expense Analysis: " + "x" * 500, "Budget Plan: " + "b" * 400]
+    assert digest[-2:] == ["on expenses = " + "x" * 500, "on the budget = " + "b" * 500]
     plain = one(rep.executive_report(golden))["report"].split("\n")
     assert plain[-1].startswith("  Next Month Estimate: $3,619.30")
 
