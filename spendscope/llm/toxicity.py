@@ -23,7 +23,9 @@ SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
 SIZES = (3, 4, 5, 6)
 FEATURES = 4096
-#: Labelled documents that the logistic regression is fitted to; the counts cover all of them.
+#: At most so many labelled documents are counted, and so many of them fitted to, both chosen by a hash of their id.
+#: They can then be sent to the tasks, and no text has to be shuffled to meet its label.
+COUNT_DOCUMENTS = 100_000
 FIT_DOCUMENTS = 20_000
 
 
@@ -76,16 +78,24 @@ def count_slots(labelled: DataFrame) -> DataFrame:
 
 def _logistic(starts: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, n: int, penalty: float, rounds: int) -> tuple[np.ndarray, float]:
     """Weights and intercept by accelerated gradient steps; row i has columns[starts[i]:starts[i + 1]]."""
-    rows = np.repeat(np.arange(len(labels)), np.diff(starts))
-    scale = np.bincount(rows, values[columns] ** 2, len(labels)).max(initial=0.0) + 1
-    step = 4 / scale
+    blocks = []  # of documents, so that memory beyond the columns stays small
+    for i in range(0, len(labels), 1000):
+        part = slice(i, i + 1000)
+        sizes = np.diff(starts[i : i + 1001])
+        blocks.append((part, columns[starts[i] : starts[i] + sizes.sum()], sizes))
+
+    def by_document(x: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(np.repeat(np.arange(len(sizes)), sizes), x[c], len(sizes)) for _, c, sizes in blocks])
+
+    step = 4 / (by_document(values**2).max(initial=0.0) + 1)
     share = 0.5 / np.maximum(1, np.bincount(labels.astype(int), minlength=2))[labels.astype(int)]  # both classes weigh the same
     w = np.zeros(n + 1)
     ahead, momentum = w.copy(), 1.0
     for _ in range(rounds):
-        z = np.bincount(rows, (ahead[:n] * values)[columns], len(labels)) + ahead[n]
+        z = by_document(ahead[:n] * values) + ahead[n]
         error = (1 / (1 + np.exp(-np.clip(z, -700, 700))) - labels) * share
-        gradient = np.append(np.bincount(columns, error[rows], n) * values + penalty * ahead[:n], error.sum())
+        slope = sum(np.bincount(c, np.repeat(error[part], sizes), n) for part, c, sizes in blocks)
+        gradient = np.append(slope * values + penalty * ahead[:n], error.sum())
         new = ahead - step * gradient
         grown = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead, w, momentum = new + (momentum - 1) / grown * (new - w), new, grown
@@ -95,13 +105,12 @@ def _logistic(starts: np.ndarray, columns: np.ndarray, values: np.ndarray, label
 def fit(docs: DataFrame, known: DataFrame, smoothing: float = 1.0, penalty: float = 1e-5, rounds: int = 300) -> Classifier | None:
     """Fit to the documents with a 0/1 ``label`` in ``known``; None unless both classes occur.
 
-    Counts cover every row.  The driver gets the ``FEATURES`` strongest slots
-    and the features of at most ``FIT_DOCUMENTS`` documents, chosen by a hash
-    of their id.
+    ``COUNT_DOCUMENTS`` and ``FIT_DOCUMENTS`` bound what is learnt from.
     """
     docs = docs.select("doc_id", "text")
-    rows = count_slots(docs.join(known, "doc_id")).collect()  # at most SLOTS + 1
-    table = np.array([(r["slot"], r["zeros"], r["ones"]) for r in rows], np.int64).reshape(-1, 3)
+    by_hash = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label")
+    rows = count_slots(docs.join(F.broadcast(by_hash.limit(COUNT_DOCUMENTS)), "doc_id")).toArrow()  # at most SLOTS + 1
+    table = np.column_stack([rows.column(c).to_numpy() for c in ("slot", "zeros", "ones")]).astype(np.int64)
     everything = table[table[:, 0] == -1]
     if not len(everything) or not everything[0, 1:].all():
         return None
@@ -122,10 +131,9 @@ def fit(docs: DataFrame, known: DataFrame, smoothing: float = 1.0, penalty: floa
             packed = [f[f >= 0].astype("<i4").tobytes() for f in features]
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), batch.column("label")], names=["features", "label"])
 
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(FIT_DOCUMENTS)
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("text", "label").mapInArrow(run, "features binary, label int").collect()
-    features = [np.frombuffer(r["features"], "<i4") for r in rows]
-    labels = np.array([r["label"] for r in rows], float)
+    rows = docs.join(F.broadcast(by_hash.limit(FIT_DOCUMENTS)), "doc_id").select("text", "label").mapInArrow(run, "features binary, label int").toArrow()
+    features = [np.frombuffer(f.as_buffer(), "<i4") for f in rows.column("features")]
+    labels = rows.column("label").to_numpy().astype(float)
     starts = np.cumsum([0, *map(len, features)])
     weights, intercept = _logistic(starts, np.concatenate(features), ratio[best], labels, len(best), penalty, rounds)
     by_slot = np.zeros(SLOTS, np.float32)
