@@ -36,6 +36,7 @@ SMALL = 64  # sets of a bucket that isn't split further
 BLOCK = 1000  # sets compared in one task; larger buckets are dealt over pairs of blocks
 #: A pair at the threshold takes DEPTH common steps with this chance; shallower buckets find more.
 RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - (SIMILARITY[0] / SIMILARITY[1]) ** DEPTH))
+BAND = 128  # rows of a block's pairs weighed at once
 TOKENS = 64  # min-hashes from which steps choose
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -127,22 +128,24 @@ def compare(marks: list[bytes], sets: list[np.ndarray], buckets: np.ndarray, buc
     lead to.  ``marks`` must be sorted.
     """
     n = len(marks)
-    first = np.full((n, n), np.iinfo(np.int64).max)
+    # Pairs of a block fill square matrices: one-byte ones, and wider numbers for a band of rows at a time.
+    bands = [slice(start, start + BAND) for start in range(0, n, BAND)]
+    linked, same = np.zeros((n, n), bool), np.empty((n, n), bool)
     for column in buckets.T:
-        same = column[:, None] == column[None, :]
-        same &= column[:, None] != 0
-        np.minimum(first, np.where(same, column[:, None], first), out=first)
-    wanted = first == bucket
+        np.equal(column[:, None], column[None, :], out=same)
+        same &= ((column != 0) & (column < bucket))[:, None]
+        linked |= same  # so far: they met in an earlier bucket
+    np.logical_not(linked, out=linked)
     if side.min() != side.max():
-        wanted &= side[:, None] != side[None, :]
-    np.fill_diagonal(wanted, False)
+        linked &= np.not_equal(side[:, None], side[None, :], out=same)
+    np.fill_diagonal(linked, False)
     sizes = np.array([len(s) for s in sets])
     row = np.repeat(np.arange(n), sizes)
     values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
     row, column = row[column >= 0], column[column >= 0]
     shared = np.zeros((n, n), np.float32)
-    width = max(1, (1 << 24) // n)
+    width = max(1, (1 << 22) // n)
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     for start in range(0, int(column.max(initial=-1)) + 1, width):
@@ -150,12 +153,14 @@ def compare(marks: list[bytes], sets: list[np.ndarray], buckets: np.ndarray, buc
         table = np.zeros((n, min(width, column[b - 1] - start + 1)), np.float32)
         table[row[a:b], column[a:b] - start] = 1
         shared += table @ table.T
-    either = sizes[:, None] + sizes[None, :] - shared
-    linked = wanted & (SIMILARITY[1] * shared >= SIMILARITY[0] * either)
+    for band in bands:
+        either = sizes[band, None] + sizes[None, :] - shared[band]
+        linked[band] &= SIMILARITY[1] * shared[band] >= SIMILARITY[0] * either
     root, before = np.arange(n), None
     while before is None or (root != before).any():
         before = root
-        root = np.minimum(root, np.where(linked, root[None, :], n).min(axis=1))
+        least = [np.where(linked[band], before[None, :], n).min(axis=1) for band in bands]
+        root = np.minimum(before, np.concatenate(least))
     links = linked.sum(axis=1)
     return pd.DataFrame({"mark": marks, "root": [marks[r] for r in root], "links": links})[links > 0]
 
