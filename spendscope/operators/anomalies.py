@@ -1,17 +1,14 @@
 """Interquartile fences and outlier transactions per account and category.
 
-Exact quartiles need the values at given ranks of a sorted group.  First
-each distinct amount (in cents) is counted per group, combined map-side.
-Groups with at most ``small_group`` values (nearly all of them) then take
-running counts over their sorted values in a window partitioned by group,
-which is bounded work per task.  Sorting a larger group in one task fails
-when one account holds a large share of all rows, so those groups locate
-their ranks in two more distributed steps:
-
-1. sum the value counts into coarse, order-preserving magnitude buckets (at
-   most a thousand or so per group) and take running counts over the
-   buckets, so each quartile rank is placed in one bucket;
-2. take exact running counts only inside the two to four buckets that hold a
+Exact quartiles need the values at given ranks of a sorted group.  Sorting a
+whole group in one task fails when one account holds a large share of all
+rows, so every group locates its ranks in three distributed steps:
+
+1. count each distinct amount (in cents) per group, combined map-side;
+2. sum the counts into coarse, order-preserving magnitude buckets (at most a
+   thousand or so per group) and take running counts over the buckets, so each
+   quartile rank is placed in one bucket;
+3. take exact running counts only inside the one to four buckets that hold a
    wanted rank, and read the values off.
 
 Quartiles interpolate linearly between the values at the neighbouring ranks
@@ -32,9 +29,6 @@ _KEYS = ["account_id", "category"]
 # in the chosen buckets, coarser ones fewer bucket rows per group.
 _BUCKETS_PER_OCTAVE = 8
 
-# Groups with at most this many non-null amounts are sorted whole, per group.
-SMALL_GROUP = 100_000
-
 
 def _cents(col) -> F.Column:
     return (col * 100).cast("bigint")
@@ -96,18 +90,7 @@ def _pick_values(located: DataFrame) -> DataFrame:
     return located.groupBy(*_KEYS).agg(*[value_at(r) for r in _RANKS])
 
 
-def _small_groups(values: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Running counts over each whole (bounded) group, sorted by value."""
-    running = Window.partitionBy(*_KEYS).orderBy("cents").rowsBetween(Window.unboundedPreceding, 0)
-    located = (
-        values.join(wanted.select(*_KEYS, *_RANKS), _KEYS)
-        .withColumn("run_end", F.sum("cnt").over(running))
-        .withColumn("run_start", F.col("run_end") - F.col("cnt"))
-    )
-    return _pick_values(located)
-
-
-def _large_groups(values: DataFrame, wanted: DataFrame) -> DataFrame:
+def _values_at_ranks(values: DataFrame, wanted: DataFrame) -> DataFrame:
     """Running counts only inside the coarse buckets that hold a wanted rank."""
     keyed = values.join(wanted.select(*_KEYS), _KEYS, "left_semi").withColumn("bucket", _bucket(F.col("cents")))
     buckets = keyed.groupBy(*_KEYS, "bucket").agg(F.sum("cnt").alias("bcnt"))
@@ -130,7 +113,7 @@ def _large_groups(values: DataFrame, wanted: DataFrame) -> DataFrame:
     return _pick_values(located)
 
 
-def _exact_quartile_cents(ledger: DataFrame, sizes: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
+def _exact_quartile_cents(ledger: DataFrame, sizes: DataFrame) -> DataFrame:
     """Per group with non-null amounts: q1 and q3 in cents (double), exactly interpolated."""
     values = (
         ledger.where(F.col("category").isNotNull() & F.col("amount").isNotNull())
@@ -139,9 +122,7 @@ def _exact_quartile_cents(ledger: DataFrame, sizes: DataFrame, small_group: int
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
     wanted = _wanted_ranks(sizes)
-    small = _small_groups(values, wanted.where(F.col("m") <= small_group))
-    large = _large_groups(values, wanted.where(F.col("m") > small_group))
-    picked = small.unionByName(large)
+    picked = _values_at_ranks(values, wanted)
     frac1 = F.col("pos1") - F.col("lo1")
     frac3 = F.col("pos3") - F.col("lo3")
     return picked.join(wanted, _KEYS).select(
@@ -165,17 +146,15 @@ def _with_fence(quartiles: DataFrame, sizes: DataFrame, policy: Policy) -> DataF
     )
 
 
-def iqr_fence_table(
-    ledger: DataFrame, policy: Policy = DEFAULT_POLICY, totals: DataFrame | None = None, small_group: int = SMALL_GROUP
-) -> DataFrame:
+def iqr_fence_table(ledger: DataFrame, policy: Policy = DEFAULT_POLICY, totals: DataFrame | None = None) -> DataFrame:
     """Exact fences with the fence in cents kept for exact comparisons."""
     sizes = group_sizes(ledger, policy, totals)
-    return _with_fence(_exact_quartile_cents(ledger, sizes, small_group), sizes, policy)
+    return _with_fence(_exact_quartile_cents(ledger, sizes), sizes, policy)
 
 
-def iqr_fences(ledger: DataFrame, policy: Policy = DEFAULT_POLICY, small_group: int = SMALL_GROUP) -> DataFrame:
+def iqr_fences(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per account and category with at least three rows: q1, q3 and the upper fence."""
-    return iqr_fence_table(ledger, policy, small_group=small_group).drop("fence_cents")
+    return iqr_fence_table(ledger, policy).drop("fence_cents")
 
 
 def approx_iqr_fences(ledger: DataFrame, policy: Policy = DEFAULT_POLICY, accuracy: int = 10000) -> DataFrame:

@@ -61,26 +61,24 @@ def goal_aware_allocations(profiles: DataFrame, policy: Policy = DEFAULT_POLICY)
         goal_boost_expr(F.col("financial_goals"), policy).alias("boost"),
         F.inline(policy.budget_lines()),
     )
-    b = F.col("boost")
+    b, base = F.col("boost"), F.col("base_share")
     is_savings = F.col("category") == F.lit(policy.savings_category)
-    savings_share = F.least(F.col("base_share") + b, F.lit(Decimal(policy.savings_cap))).cast("double")
-    funding_share = F.greatest(
-        F.col("base_share").cast("double") - b.cast("double") / 3.0, F.lit(float(policy.funding_floor))
+    # Three times the share is a finite decimal, so a line of 15.72 is exactly that and not a little less.
+    thrice = (
+        F.when(b <= 0, base * 3)
+        .when(is_savings, F.least(base + b, F.lit(Decimal(policy.savings_cap))) * 3)
+        .when(F.col("funds_boost"), F.greatest(base * 3 - b, F.lit(Decimal(policy.funding_floor)) * 3))
+        .otherwise(base * 3)
     )
-    share = (
-        F.when(b <= 0, F.col("base_share").cast("double"))
-        .when(is_savings, savings_share)
-        .when(F.col("funds_boost"), funding_share)
-        .otherwise(F.col("base_share").cast("double"))
-    )
-    return (
-        boosted.withColumn("share", share)
-        .select(
-            "account_id",
-            "category",
-            "share",
-            (F.col("monthly_income").cast("double") * F.col("share")).alias("recommended"),
-        )
+
+    def third(amount):
+        return (amount.cast("decimal(38,16)") / 3).cast("double")
+
+    return boosted.withColumn("thrice", thrice).select(
+        "account_id",
+        "category",
+        third(F.col("thrice")).alias("share"),
+        third(F.col("monthly_income") * F.col("thrice")).alias("recommended"),
     )
 
 

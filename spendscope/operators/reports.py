@@ -180,8 +180,8 @@ def executive_report(a: Analysis, insights: DataFrame | None = None) -> DataFram
     """The executive summary text of every analysed account, in a fixed layout.
 
     ``insights`` optionally supplies stage texts per account (``account_id,
-    expense_text, advice_text, forecast_text``); they are added as a last
-    block, cut to their first 250, 250 and 200 characters.
+    expense_text, advice_text, forecast_text``); they are added whole as a
+    last block.
     """
     base = report_facts(a)
     lines = [
@@ -203,15 +203,15 @@ def executive_report(a: Analysis, insights: DataFrame | None = None) -> DataFram
     if insights is not None:
         base = base.join(insights.select("account_id", "expense_text", "advice_text", "forecast_text"), "account_id", "left")
 
-        def cut(label, column, n):
-            return F.concat(F.lit(f"  {label}: "), F.substring(F.coalesce(F.col(column), F.lit("")), 1, n))
+        def insight(label, column):
+            return F.concat(F.lit(f"  {label}: "), F.coalesce(F.col(column), F.lit("")))
 
         lines += [
             F.lit(""),
             F.lit("INSIGHTS"),
-            cut("Expenses", "expense_text", 250),
-            cut("Advice", "advice_text", 250),
-            cut("Forecast", "forecast_text", 200),
+            insight("Expenses", "expense_text"),
+            insight("Advice", "advice_text"),
+            insight("Forecast", "forecast_text"),
         ]
     return base.select("account_id", F.concat_ws("\n", *lines).alias("report"))
 

@@ -376,7 +376,7 @@ def export_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def question_context(spark: SparkSession, folder: str) -> DataFrame:
     """Each chat question with its account's seven facts, or a notice without an analysis."""
-    return rep.question_context(_analysis(spark, folder), read_questions(spark, folder))
+    return rep.question_context(_analysis(spark, folder, shared=True), read_questions(spark, folder))
 
 
 # -- learned categories ------------------------------------------------------

@@ -81,19 +81,12 @@ def stream_ledger_ingest(spark: SparkSession, folder: str, files_per_batch: int
 def merge_into_snapshot(spark: SparkSession, versions_path: str, store: TableStore) -> DataFrame:
     """Upsert versions written after the current snapshot into it and publish the result."""
     versions = read_batches(spark, versions_path, CHANGE_SCHEMA.replace("change int, ", ""))
-    if store.current_version("current") is None:
-        base, as_of = None, -1
-    else:
-        base = store.current("current")
-        as_of = base.agg(F.max("as_of_batch")).first()[0]
+    base, as_of = _snapshot(store, "current")
     newer = versions.where(F.col("batch_id") > as_of)
-    last_batch = versions.agg(F.max("batch_id")).first()[0]
     candidates = newer.select(*LEDGER_COLUMNS)
     if base is not None:
         candidates = base.select(*LEDGER_COLUMNS).unionByName(candidates)
-    merged = _latest_per_txn(candidates, LEDGER_COLUMNS).withColumn(
-        "as_of_batch", F.lit(max(as_of, -1 if last_batch is None else last_batch))
-    )
+    merged = _with_as_of(_latest_per_txn(candidates, LEDGER_COLUMNS), versions, as_of)
     return store.publish(merged, "current").select(*LEDGER_COLUMNS)
 
 
@@ -230,7 +223,11 @@ def _last_events(spark, events_path, snap, as_of, before=None, keys=None) -> Dat
 
 
 def _publish_alerts(spark, store: TableStore, deltas_path, events_path, recommended) -> DataFrame:
-    """Publish the run's totals and last-event snapshots, and return the open alerts."""
+    """Publish the run's totals and last-event snapshots, and return the open alerts.
+
+    Every total is held against today's recommended line first, since a changed
+    income or goal moves lines that no new delivery touches.
+    """
     snap_totals, totals_as_of = _snapshot(store, "totals")
     snap_events, events_as_of = _snapshot(store, "events")
     all_deltas = read_batches(spark, deltas_path, _DELTA_SCHEMA)
@@ -238,7 +235,13 @@ def _publish_alerts(spark, store: TableStore, deltas_path, events_path, recommen
     totals = _key_totals(spark, deltas_path, snap_totals, totals_as_of).withColumnRenamed("cents", "d_cents")
     totals = store.publish(_with_as_of(totals, all_deltas, totals_as_of), "totals").drop("as_of_batch")
     last = _last_events(spark, events_path, snap_events, events_as_of)
-    last = store.publish(_with_as_of(last, all_events, events_as_of), "events").drop("as_of_batch")
+    over = F.coalesce(F.col("d_cents") / 100.0 > F.col("recommended"), F.lit(False))
+    event = F.when(over, F.lit("raised")).when(F.col("event").isNotNull(), F.lit("withdrawn"))
+    judged = totals.join(recommended, ["account_id", "category"], "left").join(last, _KEYS, "left").select(
+        *_KEYS, event.alias("event"), F.when(F.col("event") == event, F.col("at")).otherwise(F.localtimestamp()).alias("at")
+    )
+    judged = judged.where(F.col("event").isNotNull())
+    last = store.publish(_with_as_of(judged, all_events, events_as_of), "events").drop("as_of_batch")
     open_alerts = last.where(F.col("event") == "raised")
     return open_alerts.join(totals, _KEYS).join(recommended, ["account_id", "category"]).select(
         *_KEYS,

@@ -17,13 +17,3 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd_folder, name):
     result = getattr(jobs, name)(spark, odd_folder)
     assert_same(result, duck_result(odd_folder, load(name)))
-
-
-@pytest.mark.parametrize("small_group", [0, 10**9])
-def test_both_quartile_paths_match_reference_sql(spark, odd_folder, small_group):
-    from spendscope.operators import anomalies as anom
-    from spendscope.sources.tables import read_ledger
-
-    # 0 sends every group through the bucketed path, 10**9 every group through the per-group window.
-    result = anom.iqr_fences(read_ledger(spark, odd_folder), small_group=small_group)
-    assert_same(result, duck_result(odd_folder, load("iqr_fences")))

@@ -246,13 +246,13 @@ def test_repartitioning_changes_nothing(spark):
     assert a == b
 
 
-def test_optional_prose_is_cut(golden, spark):
+def test_optional_prose_is_whole(golden, spark):
     from spendscope.operators import reports as rep
 
     # Made-up stage texts for this test.
     texts = spark.createDataFrame([(1, "e" * 300, "a" * 300, "f" * 300)], "account_id long, expense_text string, advice_text string, forecast_text string")
     report = one(rep.executive_report(golden, texts))["report"].split("\n")
-    assert report[-4:] == ["INSIGHTS", "  Expenses: " + "e" * 250, "  Advice: " + "a" * 250, "  Forecast: " + "f" * 200]
+    assert report[-4:] == ["INSIGHTS", "  Expenses: " + "e" * 300, "  Advice: " + "a" * 300, "  Forecast: " + "f" * 300]
     prose = spark.createDataFrame([(1, "x" * 500, "b" * 500)], "account_id long, expense_text string, budget_text string")
     digest = one(rep.advice_digest(golden, prose))["digest"].split("\n")
     assert digest[-2:] == ["on expenses = " + "x" * 500, "on the budget = " + "b" * 500]

@@ -1,5 +1,8 @@
 """Inputs in other shapes: tables as folders of part files, long fields, stray line ends, missing columns."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +70,13 @@ def test_digests_hold_their_facts_in_order(spark):
     in_order(reports.budget_digest(analysis), "$4,000.00", "$1,500.25", "62.5", "save for retirement", "%; $", "needs, wants, savings = $", "Education; $0.00; $", "Housing; $900.00; $")
     in_order(reports.advice_digest(analysis), "$4,000.00", "$1,500.25", "$2,499.75; 62.5", "risk = moderate", "save for retirement", "1; Shopping; $600.25; $", "[portfolio", "%; $", "emergency fund = $")
     in_order(reports.forecast_digest(analysis), "2025-01; $2,100.50", "2025-02; $900.00", "$1,500.25; $", "2025-01; $2,100.50", "2025-02; $900.00", "trend", "2025-03; $", "mean predicted", "predicted change = ")
+
+
+def test_spending_exactly_on_a_budget_line_is_not_over(spark):
+    # Made-up accounts: 12% of an income of 131 is exactly 15.72.
+    day, loaded = dt.date(2025, 1, 5), dt.datetime(2025, 1, 6)
+    spent = [(i, i, day, Decimal(x), "Food & Dining", "food", loaded) for i, x in ((1, "15.72"), (2, "15.73"))]
+    profiles = [(i, Decimal("131.00"), "", "moderate", loaded) for i in (1, 2)]
+    a = Analysis(spark.createDataFrame(spent, LEDGER_SCHEMA), spark.createDataFrame(profiles, PROFILES_SCHEMA))
+    rows = a.vs_actual.where("category = 'Food & Dining'").collect()
+    assert {r["account_id"]: r["over_budget"] for r in rows} == {1: False, 2: True}

@@ -119,6 +119,27 @@ def test_alerts_match_batch_rule(spark, stream_folder):
     assert all(r["alerted_at"] is not None for r in got.collect())
 
 
+def test_alerts_follow_a_changed_income(spark, stream_folder):
+    _write_folder(spark, stream_folder, 1)
+
+    def alerts(income):
+        # A made-up income; no new delivery arrives between the runs.
+        rows = [(11, D(income), "", "moderate", at(0))]
+        spark.createDataFrame(rows, PROFILES_SCHEMA).write.mode("overwrite").parquet(f"{stream_folder}/profiles.parquet")
+        return [(r["account_id"], r["category"]) for r in sj.stream_overspending_alerts(spark, stream_folder).collect()]
+
+    assert alerts("3000.00") == [(11, "Shopping")]
+    assert alerts("90000.00") == []
+    assert alerts("3000.00") == [(11, "Shopping")]
+
+
+def test_ingest_after_a_run_without_rows(spark, stream_folder):
+    spark.createDataFrame([], LEDGER_SCHEMA).coalesce(1).write.parquet(f"{stream_folder}/ledger-empty.parquet")
+    assert sj.stream_ledger_ingest(spark, stream_folder).count() == 0
+    _write_folder(spark, stream_folder, 3)
+    assert_same(sj.stream_ledger_ingest(spark, stream_folder), led.dedupe_ledger(_all_rows(spark)).toPandas())
+
+
 def test_stream_labels_equal_batch_labels(spark, stream_folder):
     _write_folder(spark, stream_folder, 3)
     got = sj.stream_categorize_transactions(spark, stream_folder, files_per_batch=1)
