@@ -53,7 +53,7 @@ MULTIPLIERS = _mixed(np.arange(1, TOKENS + 1, dtype=np.uint64) * MIX) | np.uint6
 def _hashes() -> WordCache:
     from xxhash import xxh64_digest
 
-    return WordCache(xxh64_digest, 200_000)
+    return WordCache(xxh64_digest, 100_000)
 
 
 def shingles(text: str | None) -> np.ndarray:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from spendscope.session import work_dir
 
 
+BATCH_ROWS = 1000  # rows that a Python worker gets at a time
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new table in the shared work folder and read it back.
 
@@ -28,7 +31,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of ``folder``.  Python workers then also look for this package where the driver found it."""
+    """A table of ``folder``, with the session made ready for the text operators.
+
+    Python workers then also look for this package where the driver found it,
+    and get texts in batches of fewer rows, since a text may be long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     root = str(Path(__file__).parents[2])
     known = spark.sparkContext.environment.get("PYTHONPATH", "")
     if root not in known.split(os.pathsep):
@@ -66,18 +74,24 @@ LONGEST_CACHED = 64  # words beyond this length hardly repeat
 
 
 class WordCache(dict):
-    """Results of ``make(word)`` by word; starts afresh when ``limit`` words are held."""
+    """Results of ``make(word)`` for at most ``limit`` words.
+
+    When half of them are new, the older half goes, but for words used since.
+    Frequent words so stay, while the many that come once take little memory.
+    """
 
     def __init__(self, make: Callable, limit: int = 600_000):
         super().__init__()
         self.make = make
-        self.limit = limit
+        self.half = limit // 2
+        self.older: dict = {}
 
     def __missing__(self, word):
-        value = self.make(word)
+        value = self.older[word] if word in self.older else self.make(word)
         if len(word) > LONGEST_CACHED:
             return value
-        if len(self) >= self.limit:
+        if len(self) >= self.half:
+            self.older = dict(self)
             self.clear()
         self[word] = value
         return value

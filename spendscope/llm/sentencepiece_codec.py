@@ -59,8 +59,8 @@ class Vocabulary:
         self.pieces = {number: piece for piece, number in self.ids.items()}
         self.whole_words = not any(re.search("[^ ] ", piece) for piece in self.ids)
         self.halves = WordCache(lambda piece: self._merged(piece, 2))
-        self.apart = WordCache(self._stay_apart, 300_000)
-        self.words = WordCache(lambda word: self._packed(self.search(" " + word)), 400_000)
+        self.apart = WordCache(self._stay_apart, 200_000)
+        self.words = WordCache(lambda word: self._packed(self.search(" " + word)), 150_000)
 
     def _merged(self, text: str, parts_left: int = 1) -> list[str]:
         """``text`` merged in rank order, the leftmost of equal ranks first, down to ``parts_left`` parts at least."""
