@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendscope.llm.common import ascii_lower, materialize
 
 FOLLOWED = 0.85  # part of a score that moves on over links
-ROUNDS = 8
+TOLERANCE = 1e-6  # summed change of all scores in a round below which they count as settled
 ALLOW, BLOCK = "allow", "block"
 LINK = r"""(?i)href\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
 #: Before the first "://", the host up to "/", "?" or "#", and the path up to "?" or "#".
@@ -65,14 +65,22 @@ def _edges(pages: DataFrame) -> DataFrame:
 
 
 def _ranks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``kind, host, score`` after spreading the seeds' scores over the edges."""
+    """``kind, host, score`` after spreading the seeds' scores over the edges until they settle.
+
+    Scores only grow from round to round, so their summed change is that of
+    their sum.  Rounds also go on while they reach new hosts, however little
+    arrives there: far from all seeds, it still decides between trust and distrust.
+    """
     start = seeds.select("kind", "host", (F.col("score") * (1 - FOLLOWED)).alias("score"))
-    scores = start
-    for _ in range(ROUNDS):
+    scores, reached, total = start, -1, 0.0
+    while True:
         moved = scores.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
         moved = moved.select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * FOLLOWED).alias("score"))
         scores = materialize(moved.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
-    return scores
+        before = reached, total
+        reached, total = scores.agg(F.count(F.lit(1)), F.coalesce(F.sum("score"), F.lit(0.0))).first()
+        if reached == before[0] and total - before[1] < TOLERANCE:
+            return scores
 
 
 def judge(pages: DataFrame, rules: list[Rule]) -> DataFrame:

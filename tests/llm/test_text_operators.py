@@ -292,6 +292,20 @@ def test_urls_by_rule_and_by_links(spark):
     }
 
 
+def test_trust_reaches_far_hosts_and_settles(spark):
+    # Made-up hosts: a chain of twelve links to a blocked one, and two that link to each other, one of them to two more.
+    hosts = [f"h{i}.com" for i in range(12)] + ["spam.net"]
+    links = [*zip(hosts, hosts[1:]), *(("good.org", b) for b in ("pal.com", "x.com", "y.com")), ("pal.com", "good.org"), ("spam.net", None)]
+    pages = [(i, f"http://{a}/", f'<a href="http://{b}/">' if b else None) for i, (a, b) in enumerate(links)]
+    rules = [host_trust.Rule("allow", "good.org"), host_trust.Rule("block", "spam.net")]
+    rows = host_trust.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    got = {r["host"]: r for r in rows}
+    for i, host in enumerate(hosts):
+        assert got[host]["verdict"] == "block" and got[host]["distrust"] == pytest.approx(0.15 * 0.85 ** (12 - i))
+    assert got["good.org"]["trust"] == pytest.approx(0.15 / (1 - 0.85**2 / 3), abs=1e-5)
+    assert got["pal.com"]["trust"] == pytest.approx(0.15 * 0.85 / 3 / (1 - 0.85**2 / 3), abs=1e-5)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], f"{TEXTS}, quality int")
     assert chosen_path.near_duplicates(none).count() == 0
