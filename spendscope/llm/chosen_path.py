@@ -2,9 +2,10 @@
 
 A document is the set of its runs of five words.  Documents with the same set
 are one class member; the join runs over the distinct sets.  Each run of the
-join sends every set down one path: at each step a token of the set, sampled by
+join sends every set down one path: at each step a shingle of the set, sampled by
 min-hash so that similar sets mostly choose the same one, picks the bucket to go
-to.  A bucket with few sets is compared by brute force; a crowded one is split
+to.  Each bucket has a min-hash of its own, so runs miss a pair independently.
+A bucket with few sets is compared by brute force; a crowded one is split
 by the next step.  One run misses some similar pairs, so runs are repeated until
 the wanted share of pairs at the threshold is found.
 
@@ -37,7 +38,6 @@ BLOCK = 1000  # sets compared in one task; larger buckets are dealt over pairs o
 #: A pair at the threshold takes DEPTH common steps with this chance; shallower buckets find more.
 RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - (SIMILARITY[0] / SIMILARITY[1]) ** DEPTH))
 BAND = 128  # rows of a block's pairs weighed at once
-TOKENS = 64  # min-hashes from which steps choose
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,9 +46,6 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-MULTIPLIERS = _mixed(np.arange(1, TOKENS + 1, dtype=np.uint64) * MIX) | np.uint64(1)
-
-
 @cache
 def _hashes() -> WordCache:
     from xxhash import xxh64_digest
@@ -74,14 +71,12 @@ def shingles(text: str | None) -> np.ndarray:
 
 def paths(sets: np.ndarray) -> np.ndarray:
     """Bucket after each step (columns) of each run (rows) for one set of shingles."""
-    tokens = np.array([(sets * m).min() for m in MULTIPLIERS])
-    at = np.arange(RUNS, dtype=np.uint64)
-    choice = at % np.uint64(TOKENS)  # runs begin with different tokens
+    at = _mixed(np.arange(1, RUNS + 1, dtype=np.uint64) * MIX)
     steps = []
     for _ in range(DEPTH):
-        at = _mixed(_mixed(at + np.uint64(1)) + tokens[choice] + choice)
+        least = np.array([(sets * m).min() for m in at | np.uint64(1)])
+        at = _mixed(at + _mixed(least))
         steps.append(at)
-        choice = (at >> np.uint64(7)) % np.uint64(TOKENS)
     return np.array(steps, np.uint64).T
 
 

@@ -190,6 +190,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter([*set(root.values()), None])
 
 
+def test_few_pairs_at_the_threshold_are_missed():
+    draw, pairs, missed = np.random.default_rng(5), 10_000, 0
+    for _ in range(pairs):
+        either = draw.integers(0, 2**64, 100, dtype=np.uint64)  # 80 are in both sets
+        a, b = (chosen_path.paths(some)[:, -1] for some in (either[:90], either[10:]))
+        missed += not (a == b).any()
+    assert missed <= (1 - chosen_path.RECALL) * pairs
+
+
 # Chat ------------------------------------------------------------------------
 
 
