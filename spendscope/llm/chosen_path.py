@@ -86,16 +86,20 @@ def _mark(found: np.ndarray) -> bytes | None:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, mark, paths`` of every row; a document without words has neither mark nor paths."""
+    """``doc_id, text_key, mark, paths`` of every row; a document without words has neither mark nor paths.
+
+    Only rows without an id have a ``text_key``, by which their text is found again.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(t.as_py()) for t in batch.column("text")]
             marks = pa.array([_mark(f) for f in found], pa.binary())
             ways = pa.array([paths(f).view(np.int64).ravel() if len(f) else None for f in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), marks, ways], names=["doc_id", "mark", "paths"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), marks, ways], names=["doc_id", "text_key", "mark", "paths"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, mark binary, paths array<long>")
+    text_key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_key")
+    return docs.select(F.col("doc_id").cast("long"), text_key, "text").mapInArrow(run, "doc_id long, text_key long, mark binary, paths array<long>")
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
@@ -172,7 +176,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     sets = materialize(_sets(docs), "shingle-sets")
     known = sets.filter("mark IS NOT NULL")
-    distinct = known.groupBy("mark").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_copies"), F.any_value("paths").alias("paths"))
+    key = F.coalesce(F.min("doc_id"), F.min("text_key")).alias("key")
+    distinct = known.groupBy("mark").agg(F.min("doc_id").alias("doc_id"), key, F.count(F.lit(1)).alias("n_copies"), F.any_value("paths").alias("paths"))
     distinct = materialize(distinct, "distinct-sets")
     links = materialize(_links(docs, distinct), "links")
     roots = connected_components(links.select(F.col("mark").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "mark")
@@ -191,17 +196,19 @@ def _links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     by_run = [F.coalesce(F.max(F.when(F.col("run") == r, F.col("bucket"))), F.lit(0)) for r in range(RUNS)]
     places = F.collect_set(F.struct("bucket", "size"))
     met = _buckets(distinct).groupBy("mark").agg(F.array(*by_run).alias("buckets"), places.alias("places"))
-    met = met.join(distinct.select("mark", "doc_id"), "mark").withColumnRenamed("mark", "wanted")
+    met = met.join(distinct.select("mark", "key"), "mark").withColumnRenamed("mark", "wanted")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(t.as_py()) for t in batch.column("text")]
-            # Rows that share an id may have other texts; they are not this set.
+            # Rows that share a key may have other texts; they are not this set.
             keep = pa.array([_mark(f) == w.as_py() for f, w in zip(found, batch.column("wanted"), strict=True)], pa.bool_())
             columns = [batch.column("wanted"), pa.array([f.tobytes() for f in found], pa.binary()), batch.column("buckets"), batch.column("places")]
             yield pa.RecordBatch.from_arrays(columns, names=["mark", "shingles", "buckets", "places"]).filter(keep)
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id").select("text", "wanted", "buckets", "places")
+    named = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("key"), "text")
+    unnamed = docs.filter("doc_id IS NULL").select("text").distinct().select(F.xxhash64("text").alias("key"), "text")
+    texts = named.union(unnamed).join(met, "key").select("text", "wanted", "buckets", "places")
     members = texts.mapInArrow(with_sets, "mark binary, shingles binary, buckets array<long>, places array<struct<bucket:bigint,size:bigint>>")
     # A bucket of several blocks is dealt over all pairs of them.
     members = members.select("mark", "shingles", "buckets", F.explode("places").alias("place")).select("mark", "shingles", "buckets", "place.*")

@@ -190,6 +190,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter([*set(root.values()), None])
 
 
+def test_rows_without_an_id_link_others(spark):
+    words = prose(1, 200).split()
+    texts = [" ".join(["new"] * n + words[n:]) for n in (0, 20, 40)]  # only neighbours are similar enough
+    rows = [(1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2]), (None, prose(2, 50))]
+    found = chosen_path.near_duplicates(spark.createDataFrame(rows, TEXTS)).collect()
+    got = Counter((r["doc_id"], r["class_id"], r["n_links"], r["n_copies"]) for r in found)
+    assert got == {(1, 1, 1, 1): 1, (None, 1, 2, 2): 2, (2, 1, 1, 1): 1, (None, None, 0, 1): 1}
+
+
 def test_few_pairs_at_the_threshold_are_missed():
     draw, pairs, missed = np.random.default_rng(5), 10_000, 0
     for _ in range(pairs):
