@@ -31,7 +31,7 @@ from spendscope.llm.sentencepiece_codec import load_vocabulary
 DISCOUNT = 0.75  # taken from each word's count and given to spelling
 FREQUENT = 400_000  # words of at most LONGEST_CACHED bytes sent to every task
 HELD_WORDS = 500_000  # words that a task counts before it passes them on
-FIRST_WORDS, FIRST_ROUNDS = 20_000, 3
+ROUNDS = 4  # of fitting the pieces' weights
 
 
 class Lattice:
@@ -146,27 +146,27 @@ def count_words(docs: DataFrame, held_out: Column) -> DataFrame:
     return each.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _refitted(words: DataFrame, distinct: int, before: Lattice) -> Lattice:
+    """Pieces weighted by their expected uses in all ``words``, so many distinct ones, under the weights ``before``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = before.expected(word for batch in batches for word in batch.column("word").to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([*uses], pa.binary()), pa.array([*uses.values()], pa.float64())], names=["piece", "uses"])
+
+    uses = words.select("word").mapInArrow(run, "piece binary, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
+    return Lattice({r["piece"]: r["uses"] for r in uses.collect()}, distinct)  # one row a piece at most
+
+
 def fit(words: DataFrame, documents: int, first: Lattice) -> Model:
     """Fit the pieces' weights to the distinct words with counts, each weighed once, as new words are like rare ones.
 
-    A few rounds over the most frequent words bring the vocabulary file's
-    weights near those of the corpus; the last round covers all its words.
+    Every round covers all of these words.
     """
     known = words.filter("n > 0")
     row = known.agg(F.count(F.lit(1)).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
     lattice = first
-    if row["distinct"]:
-        some = [r["word"] for r in known.filter(F.octet_length("word") <= LONGEST_CACHED).orderBy(F.desc("n"), "word").limit(FIRST_WORDS).collect()]
-        for _ in range(FIRST_ROUNDS if some else 0):
-            lattice = Lattice(lattice.expected(some), len(some))
-        before = lattice
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            uses = before.expected(word for batch in batches for word in batch.column("word").to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array([*uses], pa.binary()), pa.array([*uses.values()], pa.float64())], names=["piece", "uses"])
-
-        uses = known.select("word").mapInArrow(run, "piece binary, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
-        lattice = Lattice({r["piece"]: r["uses"] for r in uses.collect()}, row["distinct"])  # one row a piece at most
+    for _ in range(ROUNDS if row["distinct"] else 0):
+        lattice = _refitted(known, row["distinct"], lattice)
     return Model(documents, row["tokens"] + documents, row["distinct"] + (documents > 0), lattice)
 
 

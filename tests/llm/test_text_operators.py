@@ -275,6 +275,15 @@ def test_lattice_sums_over_all_segmentations():
         assert np.exp(lattice.spell(word)) == pytest.approx(total(b" " + word) * np.exp(lattice.end))
 
 
+def test_every_fitting_round_covers_all_words(spark):
+    first = lattice_lm.Lattice({b" a": 3, b" ab": 2, b"b": 4, b"ba": 1, b"aab": 2, b" ": 1})
+    words = [b"a", b"abba", b"aabab", b"ab" * 50]
+    model = lattice_lm.fit(spark.createDataFrame([(w, 2) for w in words], "word binary, n long"), 1, first)
+    for _ in range(4):
+        first = lattice_lm.Lattice(first.expected(words), len(words))
+    assert [model.lattice.spell(w) for w in words] == pytest.approx([first.spell(w) for w in words])
+
+
 def test_document_scores(spark):
     texts = [prose(i, 5 + i) + f" rare{i}" for i in range(30)] + ["", None, "Stone STONE\tunseen\x0bwords", LONG]
     docs = spark.createDataFrame([*enumerate(texts), (0, texts[0]), (None, "no id")], TEXTS)
