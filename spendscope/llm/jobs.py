@@ -7,7 +7,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import chosen_path, cover_tree, decontaminate, host_trust, lattice_lm, quality, sentencepiece_codec, subword_ids, token_blocks, toxicity
+from spendscope.llm import (
+    chosen_path,
+    cover_tree,
+    decontaminate,
+    host_trust,
+    lattice_lm,
+    quality,
+    sentencepiece_codec,
+    source_divergence,
+    subword_ids,
+    token_blocks,
+    toxicity,
+    vector_codes,
+)
 from spendscope.llm.common import crc_remainder, materialize, read_table, tokenizer_file
 from spendscope.session import work_dir
 
@@ -95,3 +108,13 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     scored = lattice_lm.score_documents(docs, held_out, lattice_lm.vocabulary(tokenizer_file(PIECES)))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as sixteen codebook indexes, with the squared error that this costs it and its label."""
+    return vector_codes.compress(read_table(spark, folder, "embeddings"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's use of common terms lies from other sources of its language, and in which terms."""
+    return source_divergence.divergence(read_table(spark, folder, "documents"))
