@@ -14,6 +14,7 @@ from spendscope.llm import (
     host_trust,
     lattice_lm,
     quality,
+    repeated_text,
     sentencepiece_codec,
     source_divergence,
     subword_ids,
@@ -118,3 +119,10 @@ def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source's use of common terms lies from other sources of its language, and in which terms."""
     return source_divergence.divergence(read_table(spark, folder, "documents"))
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of earlier ones, and a digest of the rest."""
+    found = repeated_text.remove_repeats(read_table(spark, folder, "documents"))
+    n_bytes = F.octet_length("kept") + F.col("n_removed")
+    return found.select("doc_id", n_bytes.cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
