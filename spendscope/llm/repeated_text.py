@@ -31,11 +31,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.llm.common import materialize
+from spendscope.llm.common import freed_shuffles, materialize
 
 LENGTH = 50
 ANCHOR = 16  # bytes
 SLICE = 2**21  # bytes whose hashes are in memory at once
+SETTLED_BYTES = 12 * 2**20  # text of documents that settle among themselves
 LONGEST_RUN = 4096  # strings in one piece of text
 ASKED_BYTES = 32 * 2**20  # text whose anchors are compared in one group
 DEALT_BYTES = 4 * 2**20  # text whose shared pieces go into one transform
@@ -45,8 +46,8 @@ _FACTOR = 0x9E3779B97F4A7C15
 _SEPARATOR = 255  # no byte of UTF-8
 _NO_ID = -(2**63)
 
-_PIECES = "bucket long, id long, mark long, start long, stop long, piece binary"
-_SPANS = "id long, mark long, start long, stop long"
+_PIECES = "bucket long, id long, mark int, start long, stop long, piece binary"
+_SPANS = "id long, mark int, start long, stop long"
 
 
 def _rolling_hash(data: np.ndarray, size: int) -> np.ndarray:
@@ -97,6 +98,20 @@ def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Larger batches, so that more documents settle among themselves what they share."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.column("text").nbytes
+        if size >= SETTLED_BYTES:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _groups(values: np.ndarray) -> np.ndarray:
     """Where each group of equal neighbours begins, and the length."""
     return np.r_[np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)]), len(values)]
@@ -113,7 +128,7 @@ def _ask(length: int, n_buckets: int) -> Callable:
     """Anchors of each batch, dealt into buckets.  ``uses`` counts the batch's documents; one use waits for an answer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _gathered(batches):
             ids = batch.column("id").to_numpy()
             _, _, doc, anchor = _runs(*_texts(batch), length)
             if not len(doc):
@@ -172,7 +187,7 @@ def _cut_pieces(length: int, n_buckets: int, common: np.ndarray) -> Callable:
     powers = np.array([pow(_FACTOR, i, 2**64) for i in range(length)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _gathered(batches):
             data, offsets = _texts(batch)
             ids, marks = batch.column("id").to_numpy(), batch.column("mark").to_numpy()
             first, last, doc, anchor = _runs(data, offsets, length)
@@ -205,18 +220,19 @@ def _cut_pieces(length: int, n_buckets: int, common: np.ndarray) -> Callable:
             bucket = (key % np.uint64(n_buckets)).astype(np.int64)
             begin = offsets[doc]
 
-            def rows(chosen: np.ndarray, deal: np.ndarray, stops: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
-                columns = [deal, ids[doc[chosen]], marks[doc[chosen]], first[chosen] - begin[chosen], stops - begin[chosen], texts]
+            def rows(chosen: np.ndarray, deal: np.ndarray, stops: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+                columns = [deal, ids[doc[chosen]], marks[doc[chosen]], first[chosen] - begin[chosen], stops, texts]
                 return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "id", "mark", "start", "stop", "piece"])
 
-            yield rows(asks, bucket[asks], stop[asks], pa.array([pieces[i] for i in asks], pa.binary()))
+            yield rows(asks, bucket[asks], pa.nulls(len(asks), pa.int64()), pa.array([pieces[i] for i in asks], pa.binary()))
             if len(repeats):
                 # Neighbouring spans of a document become one.
                 repeats = np.sort(repeats)
                 joined = np.r_[False, (doc[repeats][1:] == doc[repeats][:-1]) & (first[repeats][1:] <= stop[repeats][:-1])]
                 heads = np.flatnonzero(~joined)
                 ends = np.maximum.reduceat(stop[repeats], heads)
-                yield rows(repeats[heads], -1 - bucket[repeats[heads]], ends, pa.nulls(len(heads), pa.binary()))
+                ends -= begin[repeats[heads]]
+                yield rows(repeats[heads], -1 - bucket[repeats[heads]], pa.array(ends), pa.nulls(len(heads), pa.binary()))
 
     return run
 
@@ -327,13 +343,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if not 2 * ANCHOR - 1 <= length <= 64:
         raise ValueError(f"length must be from {2 * ANCHOR - 1} to 64")
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
+    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.hash(text).alias("mark"), text.alias("text"))
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     asked = rows.select("id", "text").mapInArrow(_ask(length, n_bytes // ASKED_BYTES + 1), "bucket long, anchors array<long>, ids array<long>, uses array<int>")
     # A higher count for more text keeps the common anchors below a million, whatever the input.
     answers = asked.groupBy("bucket").applyInArrow(_answer(max(COMMON, n_bytes // 2**24)), "id long, anchors array<long>")
-    shared = materialize(answers, "shared-anchors")
+    with freed_shuffles(docs.sparkSession):
+        shared = materialize(answers, "shared-anchors")
     frequent = [a for r in shared.filter("id is null").collect() for a in r["anchors"]]
     common = np.array(frequent, np.int64).view(np.uint64)
 
