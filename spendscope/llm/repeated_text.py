@@ -39,14 +39,15 @@ SLICE = 2**21  # bytes whose hashes are in memory at once
 SETTLED_BYTES = 12 * 2**20  # text of documents that settle among themselves
 LONGEST_RUN = 4096  # strings in one piece of text
 ASKED_BYTES = 32 * 2**20  # text whose anchors are compared in one group
-DEALT_BYTES = 4 * 2**20  # text whose shared pieces go into one transform
+DEALT_BYTES = 16 * 2**20  # text whose shared pieces are compared in one group
+SHARES = 16  # transforms of a group; small ones fit into a processor's cache
 COMMON = 100_000  # documents that make an anchor common
 
 _FACTOR = 0x9E3779B97F4A7C15
 _SEPARATOR = 255  # no byte of UTF-8
 _NO_ID = -(2**63)
 
-_PIECES = "bucket long, id long, mark int, start long, stop long, piece binary"
+_PIECES = "bucket long, ids array<long>, marks array<int>, starts array<long>, sizes array<long>, shares array<byte>, texts binary"
 _SPANS = "id long, mark int, start long, stop long"
 
 
@@ -218,95 +219,133 @@ def _cut_pieces(length: int, n_buckets: int, common: np.ndarray) -> Callable:
             later = ids[doc[order]] > earliest
             repeats, asks = order[later], order[~later]
             bucket = (key % np.uint64(n_buckets)).astype(np.int64)
+            share = (key // np.uint64(n_buckets) % np.uint64(SHARES)).astype(np.int8)
             begin = offsets[doc]
 
-            def rows(chosen: np.ndarray, deal: np.ndarray, stops: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-                columns = [deal, ids[doc[chosen]], marks[doc[chosen]], first[chosen] - begin[chosen], stops, texts]
-                return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "id", "mark", "start", "stop", "piece"])
-
-            yield rows(asks, bucket[asks], pa.nulls(len(asks), pa.int64()), pa.array([pieces[i] for i in asks], pa.binary()))
+            def rows(chosen: np.ndarray, deal: np.ndarray, stops: np.ndarray, with_text: bool) -> pa.RecordBatch:
+                """One row for each bucket, with the texts of its pieces compressed together."""
+                order = np.argsort(deal, kind="stable")
+                chosen, deal, stops = chosen[order], deal[order], stops[order]
+                heads = _groups(deal)
+                texts = [pa.compress(b"".join(pieces[i] for i in chosen[a:b]), "zstd", asbytes=True) if with_text else None for a, b in zip(heads, heads[1:])]
+                lists = [ids[doc[chosen]], marks[doc[chosen]], first[chosen] - begin[chosen], stops - first[chosen], share[chosen]]
+                columns = [pa.array(deal[heads[:-1]]), *(_lists(v, heads) for v in lists), pa.array(texts, pa.binary())]
+                return pa.RecordBatch.from_arrays(columns, ["bucket", "ids", "marks", "starts", "sizes", "shares", "texts"])
+
+            yield rows(asks, bucket[asks], stop[asks], True)
             if len(repeats):
                 # Neighbouring spans of a document become one.
                 repeats = np.sort(repeats)
                 joined = np.r_[False, (doc[repeats][1:] == doc[repeats][:-1]) & (first[repeats][1:] <= stop[repeats][:-1])]
                 heads = np.flatnonzero(~joined)
-                ends = np.maximum.reduceat(stop[repeats], heads)
-                ends -= begin[repeats[heads]]
-                yield rows(repeats[heads], -1 - bucket[repeats[heads]], pa.array(ends), pa.nulls(len(heads), pa.binary()))
+                yield rows(repeats[heads], -1 - bucket[repeats[heads]], np.maximum.reduceat(stop[repeats], heads), False)
 
     return run
 
 
+def _suffix_order(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``text`` in the order of at least ``length`` bytes from there, and where in it the first 8 bytes change."""
+    n = len(text)
+    ring = np.resize(text, n + 8).astype(np.uint64)
+    key = np.zeros(n, np.uint64)
+    for i in range(8):
+        key = (key << np.uint64(8)) | ring[i : n + i]
+    order = np.arange(n, dtype=np.int32)
+    # Numpy sorts 16 bits at a time in linear time, so each key is sorted in such digits, the lowest first.
+    for shift in (0, 16, 32, 48):
+        digit = (key >> np.uint64(shift)).astype(np.uint16)
+        order = order[np.argsort(digit[order], kind="stable")]
+    ranked = key[order]
+    starts = np.r_[True, ranked[1:] != ranked[:-1]]
+    new, covered = starts, 8
+    while covered < length:
+        rank = np.empty(n, np.int32)
+        rank[order] = np.cumsum(new, dtype=np.int32)
+        # Moved back by the bytes covered so far, the order is already right for the bytes after them.
+        order = order - np.int32(covered % n)
+        order[order < 0] += n
+        for shift in (0, 16):
+            digit = (rank >> shift).astype(np.uint16)
+            order = order[np.argsort(digit[order], kind="stable")]
+        after = order + np.int32(covered % n)
+        after[after >= n] -= n
+        first, second = rank[order], rank[after]
+        new = np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])]
+        covered *= 2
+    return order, starts
+
+
 def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of ``text`` in suffix order, and where in it a new prefix of ``length`` bytes begins.
 
     ``text`` counts as a ring.  ``length`` is at least 8.
     """
-    # Order by the first 8 bytes, then by twice as many, until they cover the length.
-    key = np.zeros(len(text), np.uint64)
-    for i in range(8):
-        key = (key << np.uint64(8)) | np.roll(text, -i)
-    covered = 8
-    while True:
-        order = np.argsort(key)
-        ranked = key[order]
-        rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(np.r_[False, ranked[1:] != ranked[:-1]], dtype=np.uint64)
-        if covered >= length:
-            break
-        key = rank * np.uint64(len(text)) + np.roll(rank, -covered)
-        covered *= 2
+    order, starts = _suffix_order(text, length)
     before = text[order - 1]  # the transform
     # Where the suffix at each place of the order continues after its first byte.
     follow = np.argsort(before, kind="stable").astype(np.int32)
-    starts = np.r_[True, np.diff(before[follow]) != 0]
-    open_ = np.flatnonzero(~starts)
-    here, above = follow[open_], follow[open_ - 1]
-    for _ in range(length - 1):
+    joined = np.flatnonzero(~starts)
+    here, above = follow[joined], follow[joined - 1]
+    for _ in range(length - 8):
         interval = np.cumsum(starts, dtype=np.int32)
         parted = interval[here] != interval[above]
         if not parted.any():
             break
-        starts[open_[parted]] = True
-        open_, here, above = open_[~parted], here[~parted], above[~parted]
+        starts[joined[parted]] = True
+        joined, here, above = joined[~parted], here[~parted], above[~parted]
     return order, starts
 
 
+def _earliest(pieces: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id of any piece that holds it, for every string of every piece; and where each piece's strings begin."""
+    text = np.frombuffer(bytes([_SEPARATOR]).join([*pieces, b""]), np.uint8)
+    sizes = np.array([len(p) for p in pieces])
+    strings = sizes - length + 1
+    begin = np.cumsum(strings) - strings
+    places = np.arange(strings.sum()) + np.repeat(np.cumsum(sizes + 1) - sizes - 1 - begin, strings)
+    order, new = common_prefixes(text, length)
+    owner = np.full(len(text), np.iinfo(np.int64).max)
+    owner[places] = np.repeat(ids, strings)
+    heads = np.flatnonzero(new)
+    least = np.empty_like(owner)
+    least[order] = np.repeat(np.minimum.reduceat(owner[order], heads), np.diff(np.r_[heads, len(text)]))
+    return least[places], begin
+
+
 def _match_pieces(length: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         """Spans of a bucket's pieces that start in an earlier document, too."""
-        ids, start = table["id"].to_numpy(), table["start"].to_numpy()
+        names = ("ids", "marks", "starts", "sizes", "shares")
+        ids, marks, starts, sizes, shares = (table[c].combine_chunks().flatten().to_numpy() for c in names)
         if table["bucket"][0].as_py() < 0:
-            return table.select(["id", "mark", "start", "stop"])
-        coded = table["piece"].combine_chunks().dictionary_encode()
-        which, pieces = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        text = np.frombuffer(bytes([_SEPARATOR]).join([*pieces, b""]), np.uint8)
-        sizes = np.array([len(p) for p in pieces])
-        begin = np.cumsum(sizes + 1) - sizes - 1
-        earliest = np.full(len(pieces), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, which, ids)
-
-        order, new = common_prefixes(text, length)
-        owner = np.full(len(text), np.iinfo(np.int64).max)
-        strings = sizes - length + 1
-        inside = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
-        places = np.repeat(begin, strings) + inside
-        owner[places] = np.repeat(earliest, strings)
-        heads = np.flatnonzero(new)
-        least = np.empty_like(owner)
-        least[order] = np.repeat(np.minimum.reduceat(owner[order], heads), np.diff(np.r_[heads, len(text)]))
-
-        # Each piece's strings against its own document, then neighbours together.
-        strings = strings[which]
-        row = np.repeat(np.arange(len(which)), strings)
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
-        hit = least[begin[which][row] + inside] < ids[row]
-        row, inside = row[hit], inside[hit]
-        heads = np.r_[True, (np.diff(row) != 0) | (np.diff(inside) != 1)][: len(row)]
-        tails = np.r_[heads[1:], True][: len(row)]
-        owner = row[heads]
-        spans = [ids[owner], table["mark"].to_numpy()[owner], start[owner] + inside[heads], start[owner] + inside[tails] + length]
-        return pa.table([pa.array(s) for s in spans], ["id", "mark", "start", "stop"])
+            return pa.table([pa.array(s) for s in (ids, marks, starts, starts + sizes)], ["id", "mark", "start", "stop"])
+        rows = np.r_[0, np.cumsum(table["sizes"].combine_chunks().value_lengths().to_numpy())]
+        ends = np.r_[0, np.cumsum(sizes)]
+        texts = zip(table["texts"].to_pylist(), np.diff(ends[rows]))
+        data = b"".join(pa.decompress(text, int(size), "zstd", asbytes=True) for text, size in texts)
+        buffers = [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+        found = []
+        for share in range(SHARES):
+            mine = np.flatnonzero(shares == share)
+            if not len(mine):
+                continue
+            coded = pieces.take(pa.array(mine)).dictionary_encode()
+            which = coded.indices.to_numpy()
+            first = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+            np.minimum.at(first, which, ids[mine])
+            least, begin = _earliest(coded.dictionary.to_pylist(), first, length)
+            # Each piece's strings against its own document, then neighbours together.
+            strings = sizes[mine] - length + 1
+            row = np.repeat(np.arange(len(mine)), strings)
+            inside = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+            hit = least[begin[which][row] + inside] < ids[mine][row]
+            row, inside = row[hit], inside[hit]
+            heads = np.r_[True, (np.diff(row) != 0) | (np.diff(inside) != 1)][: len(row)]
+            tails = np.r_[heads[1:], True][: len(row)]
+            owner = mine[row[heads]]
+            found.append((ids[owner], marks[owner], starts[owner] + inside[heads], starts[owner] + inside[tails] + length))
+        return pa.table([pa.array(np.concatenate(s)) for s in zip(*found)], ["id", "mark", "start", "stop"])
 
     return run
 
