@@ -39,8 +39,9 @@ SLICE = 2**21  # bytes whose hashes are in memory at once
 SETTLED_BYTES = 12 * 2**20  # text of documents that settle among themselves
 LONGEST_RUN = 4096  # strings in one piece of text
 ASKED_BYTES = 32 * 2**20  # text whose anchors are compared in one group
+ASKED_GROUPS = 32  # at least, so that small input is spread as well
 DEALT_BYTES = 16 * 2**20  # text whose shared pieces are compared in one group
-SHARES = 16  # transforms of a group; small ones fit into a processor's cache
+SHARES = 64  # transforms of a group; small ones fit into a processor's cache
 COMMON = 100_000  # documents that make an anchor common
 
 _FACTOR = 0x9E3779B97F4A7C15
@@ -259,18 +260,19 @@ def _suffix_order(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     starts = np.r_[True, ranked[1:] != ranked[:-1]]
     new, covered = starts, 8
     while covered < length:
+        ranked = np.cumsum(new, dtype=np.int32)
         rank = np.empty(n, np.int32)
-        rank[order] = np.cumsum(new, dtype=np.int32)
+        rank[order] = ranked
         # Moved back by the bytes covered so far, the order is already right for the bytes after them.
         order = order - np.int32(covered % n)
         order[order < 0] += n
-        for shift in (0, 16):
+        for shift in range(0, int(ranked[-1]).bit_length(), 16):
             digit = (rank >> shift).astype(np.uint16)
             order = order[np.argsort(digit[order], kind="stable")]
         after = order + np.int32(covered % n)
         after[after >= n] -= n
-        first, second = rank[order], rank[after]
-        new = np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])]
+        second = rank[after]
+        new = np.r_[True, (ranked[1:] != ranked[:-1]) | (second[1:] != second[:-1])]
         covered *= 2
     return order, starts
 
@@ -382,10 +384,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if not 2 * ANCHOR - 1 <= length <= 64:
         raise ValueError(f"length must be from {2 * ANCHOR - 1} to 64")
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.hash(text).alias("mark"), text.alias("text"))
+    # Both joins below read the same columns, so Spark shuffles the texts once for the two.
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.hash(text).alias("mark"), text.alias("text"))
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
-    asked = rows.select("id", "text").mapInArrow(_ask(length, n_bytes // ASKED_BYTES + 1), "bucket long, anchors array<long>, ids array<long>, uses array<int>")
+    asked = rows.select("id", "text").mapInArrow(_ask(length, max(ASKED_GROUPS, n_bytes // ASKED_BYTES)), "bucket long, anchors array<long>, ids array<long>, uses array<int>")
     # A higher count for more text keeps the common anchors below a million, whatever the input.
     answers = asked.groupBy("bucket").applyInArrow(_answer(max(COMMON, n_bytes // 2**24)), "id long, anchors array<long>")
     with freed_shuffles(docs.sparkSession):
@@ -397,5 +400,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     pieces = rows.join(by_doc, "id").select("id", "mark", "text", "anchors").mapInArrow(_cut_pieces(length, n_bytes // DEALT_BYTES + 1, common), _PIECES)
     spans = pieces.groupBy("bucket").applyInArrow(_match_pieces(length), _SPANS)
     by_doc = spans.groupBy("id").agg(F.collect_list(F.struct("mark", "start", "stop")).alias("spans"))
-    found = rows.join(by_doc, "id", "left").select("doc_id", "mark", "text", "spans")
-    return found.mapInArrow(_strip, docs.select("doc_id", F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans")).schema)
+    found = rows.join(by_doc, "id", "left").select(F.nullif("id", F.lit(_NO_ID)).alias("doc_id"), "mark", "text", "spans")
+    return found.mapInArrow(_strip, "doc_id long, kept binary, n_removed long, n_spans long")
