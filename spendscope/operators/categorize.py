@@ -1,4 +1,4 @@
-"""Rule-based transaction categories.
+"""Rule-based transaction categories, for rule tables of any size.
 
 A rule ``(priority, keyword, min_amount, max_amount, category)`` matches a
 transaction when the lower-cased keyword is a substring of the lower-cased
@@ -6,69 +6,80 @@ description and the amount lies within the inclusive bounds (a null bound is
 open; a null amount only meets rules with no bounds).  The matching rule with
 the lowest priority number wins; no match gives ``Others``.
 
-A rule table of bounded size is compiled into one ``CASE WHEN`` chain in
-priority order: a per-row projection that needs no join and no shuffle.
-Larger rule tables go through a broadcast theta join and a ``min_by`` per
-transaction instead, which gives the same labels.
+Keywords are found through an inverted index.  Each rule is filed under one
+short run of characters of its keyword, the one that fewest rules hold.  Every
+different description looks up its own runs there, and only the rules that it
+finds are compared in full.  The work per description so depends on its length
+and its likely matches, not on the number of rules.  Merchants repeat, so
+descriptions are matched once each and the result is joined back to the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FALLBACK_CATEGORY = "Others"
 
-# Rule tables up to this many rows are compiled into a single expression.
-MAX_COMPILED_RULES = 500
-
-# Larger rule tables are broadcast to every task, up to this many rows.
-MAX_BROADCAST_RULES = 100_000
-
-
-def _matches(description, amount, keyword, min_amount, max_amount):
-    text = F.lower(description)
-    found = text.contains(F.lower(keyword))
-    low_ok = min_amount.isNull() | (amount >= min_amount)
-    high_ok = max_amount.isNull() | (amount <= max_amount)
-    return found & low_ok & high_ok
-
-
-def compiled_rule_label(rules: list, description="description", amount="amount"):
-    """A Column labelling each row from a list of rule Rows, lowest priority first."""
-    desc = F.col(description)
-    amt = F.col(amount)
-    label = None
-    for rule in sorted(rules, key=lambda r: r["priority"]):
-        lo = F.lit(rule["min_amount"]).cast("decimal(18,2)")
-        hi = F.lit(rule["max_amount"]).cast("decimal(18,2)")
-        cond = _matches(desc, amt, F.lit(rule["keyword"]), lo, hi)
-        label = F.when(cond, F.lit(rule["category"])) if label is None else label.when(cond, F.lit(rule["category"]))
-    return F.lit(FALLBACK_CATEGORY) if label is None else label.otherwise(F.lit(FALLBACK_CATEGORY))
-
-
-def label_with_rules(rows: DataFrame, rules: DataFrame, keys: list[str], out: str = "predicted_category") -> DataFrame:
-    """Add the rule label to every row of ``rows``; ``keys`` must identify a row uniquely."""
-    small = rules.limit(MAX_COMPILED_RULES + 1).collect()
-    if len(small) <= MAX_COMPILED_RULES:
-        return rows.withColumn(out, compiled_rule_label(small))
-    return _label_by_join(rows, rules, keys, out)
-
-
-def _label_by_join(rows: DataFrame, rules: DataFrame, keys: list[str], out: str) -> DataFrame:
-    if rules.limit(MAX_BROADCAST_RULES + 1).count() > MAX_BROADCAST_RULES:
-        raise ValueError(f"a rule table of more than {MAX_BROADCAST_RULES} rows is not supported")
-    cond = _matches(rows["description"], rows["amount"], rules["keyword"], rules["min_amount"], rules["max_amount"])
-    hits = rows.select(*keys, "description", "amount").join(
-        F.broadcast(rules.select("priority", "keyword", "min_amount", "max_amount", "category")), cond
-    )
-    best = hits.groupBy(*keys).agg(F.min_by("category", "priority").alias(out))
-    labelled = rows.join(best, keys, "left")
-    return labelled.withColumn(out, F.coalesce(F.col(out), F.lit(FALLBACK_CATEGORY)))
+RUN_LENGTH = 4  # characters of an index entry; a shorter keyword is an entry itself
+
+# An index of up to this many rules (some 50 MB) is sent to every task, a larger one is shuffled.
+BROADCAST_RULES = 500_000
+
+
+def _runs(text: Column, length: Column | int) -> Column:
+    """All substrings of ``text`` with ``length`` characters."""
+    length = F.lit(length) if isinstance(length, int) else length
+    last = F.length(text) - length + 1
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.substring(text, i, length))
+    return F.when(last >= 1, runs).otherwise(F.array().cast("array<string>"))
+
+
+class RuleIndex:
+    """A rule table filed by character runs, ready to label any number of batches."""
+
+    def __init__(self, rules: DataFrame):
+        keyed = rules.select("priority", F.lower("keyword").alias("keyword"), "min_amount", "max_amount", "category")
+        length = F.least(F.length("keyword"), F.lit(RUN_LENGTH))
+        found = keyed.agg(F.count("*").alias("n"), F.collect_set(length).alias("lengths")).first()
+        self.lengths = sorted(found["lengths"])
+        runs = keyed.select("*", F.explode(F.array_distinct(_runs(F.col("keyword"), length))).alias("run"))
+        sizes = runs.groupBy("run").agg(F.count("*").alias("n_rules"))
+        rarest = F.min_by("run", F.struct("n_rules", "run")).alias("run")
+        self.entries = runs.join(sizes, "run").groupBy(*keyed.columns).agg(rarest)
+        if found["n"] <= BROADCAST_RULES:
+            self.entries = F.broadcast(self.entries)
+
+    def matches(self, texts: DataFrame) -> DataFrame:
+        """For each lower-cased ``text`` with a match, its rules in order of priority."""
+        if not self.lengths:
+            return texts.select("text", F.array(F.struct(F.lit("").alias("category"))).alias("rules")).where("false")
+        runs = F.array_distinct(F.concat(*(_runs(F.col("text"), n) for n in self.lengths)))
+        likely = texts.select("text", F.explode(runs).alias("run")).join(self.entries, "run")
+        rule = F.struct("priority", "min_amount", "max_amount", "category")
+        matched = likely.where(F.col("text").contains(F.col("keyword")))
+        return matched.groupBy("text").agg(F.array_sort(F.collect_list(rule)).alias("rules"))
+
+    def label(self, rows: DataFrame, out: str = "predicted_category") -> DataFrame:
+        """``rows`` with the category that the rules give to each ``description`` and ``amount``."""
+        keyed = rows.withColumn("_text", F.lower("description"))
+        texts = keyed.where(F.col("_text").isNotNull()).select(F.col("_text").alias("text")).distinct()
+        found = self.matches(texts).withColumnsRenamed({"text": "_text", "rules": "_rules"})
+        amount = F.col("amount")
+
+        def within(rule: Column) -> Column:
+            low, high = rule["min_amount"], rule["max_amount"]
+            return (low.isNull() | (amount >= low)) & (high.isNull() | (amount <= high))
+
+        if not self.lengths:
+            return rows.withColumn(out, F.lit(FALLBACK_CATEGORY))
+        first = F.get(F.filter("_rules", within), F.lit(0))["category"]
+        labelled = keyed.join(found, "_text", "left").withColumn(out, F.coalesce(first, F.lit(FALLBACK_CATEGORY)))
+        return labelled.drop("_text", "_rules")
 
 
 def categorize_transactions(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """One label per distinct delivery ``(txn_id, loaded_at)``; the row's own category plays no part."""
     keys = ["txn_id", "loaded_at"]
     deliveries = ledger.select("txn_id", "loaded_at", "account_id", "description", "amount").dropDuplicates(keys)
-    return label_with_rules(deliveries, rules, keys).select("txn_id", "loaded_at", "account_id", "predicted_category")
+    return RuleIndex(rules).label(deliveries).select("txn_id", "loaded_at", "account_id", "predicted_category")

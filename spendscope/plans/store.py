@@ -12,8 +12,9 @@ Layout::
     <root>/<name>/data/version=<v>/part-*.parquet
     <root>/<name>/commits/version=<v>/part-*.txt
 
-Versions are nanosecond clock readings, so the newest committed one is the
-greatest.  Old versions stay until someone removes them on purpose.
+Versions are nanosecond clock readings, or one more than the newest when the
+clock was set back, so the newest committed one is the greatest.  Old versions
+stay until someone removes them on purpose.
 """
 
 from __future__ import annotations
@@ -28,10 +29,6 @@ from pyspark.sql import functions as F
 from spendscope.session import work_dir
 
 
-def _new_version() -> int:
-    return time.time_ns()
-
-
 class TableStore:
     """Publish and read versioned tables under one root folder."""
 
@@ -59,20 +56,28 @@ class TableStore:
                 return None  # nothing committed yet
             raise
 
-    def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the new current version of ``name`` and return it read back."""
+    def next_version(self, name: str) -> int:
+        """A version above all committed ones, whatever the clock says."""
+        return max(time.time_ns(), (self.current_version(name) or 0) + 1)
+
+    def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None, version: int | None = None) -> DataFrame:
+        """Write ``df`` as the new current version of ``name`` and return it read back.
+
+        A given ``version`` must be above the current one; what a stopped try
+        left under it is written again.
+        """
 
         def write(path: str) -> None:
-            writer = df.write.mode("errorifexists")
+            writer = df.write.mode("errorifexists" if version is None else "overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
 
-        return self.spark.read.parquet(self.publish_with(name, write))
+        return self.spark.read.schema(df.schema).parquet(self.publish_with(name, write, version))
 
-    def publish_with(self, name: str, write) -> str:
+    def publish_with(self, name: str, write, version: int | None = None) -> str:
         """Publish a version written by ``write(path)``, any format; returns the version's folder."""
-        version = _new_version()
+        version = self.next_version(name) if version is None else version
         path = f"{self.path(name)}/data/version={version}"
         write(path)
         self._commit(name, version)
@@ -94,7 +99,7 @@ class TableStore:
 
     def append(self, df: DataFrame, name: str) -> int:
         """Add ``df`` as one committed batch of an append table; returns the batch version."""
-        version = _new_version()
+        version = self.next_version(name)
         df.write.mode("errorifexists").parquet(f"{self.path(name)}/data/version={version}")
         self._commit(name, version)
         return version

@@ -1,10 +1,13 @@
 """Streaming jobs over ledger deliveries, each runnable as ``job(spark, folder)``.
 
-Each job consumes everything available in the folder's ledger files, writes
-its micro-batches and returns the resolved result table.  Checkpoints and
-outputs live under the session's shared work folder, one set per input
-folder, so a second run resumes where the first stopped instead of starting
-over.
+Each job takes in everything available in the folder's ledger files and returns
+its result table.  Checkpoints and outputs live under the session's shared work
+folder, one set per input folder, so a second run resumes where the first
+stopped instead of starting over.
+
+Every result also has a reader (``current_ledger``, ``monthly_totals``,
+``open_alerts``, ``transaction_labels``) that runs no stream: it gives the
+result after the last finished micro-batch, also while a stream is at work.
 """
 
 from __future__ import annotations
@@ -13,125 +16,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.operators.budget import goal_aware_allocations
-from spendscope.operators.categorize import compiled_rule_label
-from spendscope.plans.store import TableStore
+from spendscope.operators.categorize import RuleIndex
 from spendscope.policy import DEFAULT_POLICY, Policy
 from spendscope.sources.tables import read_profiles, read_rules
-from spendscope.streaming.ledger_stream import (
-    CHANGE_SCHEMA,
-    StreamFolders,
-    delivery_history,
-    read_batches,
-    read_ledger_stream,
-    run_to_end,
-    version_changes,
-)
+from spendscope.streaming.ledger_stream import BatchTable, LedgerVersions, StreamFolders, follow_ledger, latest_per_txn
 
 LEDGER_COLUMNS = ["txn_id", "account_id", "date", "amount", "category", "description", "loaded_at"]
 
 
-def _snapshot(store: TableStore, name: str):
-    """The last published snapshot of a batch log and the last batch it includes (-1 when none)."""
-    if store.current_version(name) is None:
-        return None, -1
-    snap = store.current(name)
-    as_of = snap.agg(F.max("as_of_batch")).first()[0]
-    return snap.drop("as_of_batch"), (-1 if as_of is None else as_of)
-
+# -- current-version table ---------------------------------------------------
 
-def _with_as_of(df: DataFrame, batches: DataFrame, as_of: int) -> DataFrame:
-    last = batches.agg(F.max("batch_id")).first()[0]
-    return df.withColumn("as_of_batch", F.lit(max(as_of, -1 if last is None else last)))
 
+def current_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every transaction taken in so far."""
+    return LedgerVersions(StreamFolders(spark, "ledger_ingest", folder)).read().select(*LEDGER_COLUMNS)
 
-def _run(spark: SparkSession, folder: str, handle_batch, dirs: StreamFolders, files_per_batch: int | None = None) -> None:
-    """Stream the folder's ledger deliveries through the per-transaction state into ``handle_batch``."""
-    history = delivery_history(read_ledger_stream(spark, folder, files_per_batch))
-    run_to_end(history.writeStream.outputMode("update").foreachBatch(handle_batch), dirs.checkpoint)
 
+def stream_ledger_ingest(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep a current-version table of transactions from the stream of deliveries."""
+    follow_ledger(StreamFolders(spark, "ledger_ingest", folder), folder, lambda changes, batch_id: None, [], files_per_batch)
+    return current_ledger(spark, folder)
 
-def _latest_per_txn(rows: DataFrame, columns: list[str]) -> DataFrame:
-    others = [c for c in columns if c != "txn_id"]
-    latest = rows.groupBy("txn_id").agg(F.max_by(F.struct(*others), "loaded_at").alias("row"))
-    return latest.select("txn_id", *[F.col(f"row.{c}").alias(c) for c in others])
 
+# -- monthly totals ----------------------------------------------------------
 
-# -- current-version table ---------------------------------------------------
 
+def _summed(*keys: str):
+    """Deltas of several batches added up per key."""
 
-def stream_ledger_ingest(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Keep a current-version table of transactions from the stream of deliveries.
+    def merge(rows: DataFrame) -> DataFrame:
+        cents = F.coalesce(F.sum("cents"), F.lit(0)).cast("long").alias("cents")
+        return rows.groupBy(*keys).agg(cents, F.sum("n").cast("long").alias("n"))
 
-    Each micro-batch writes the new current versions it produced.  After the
-    run, those written since the last snapshot are merged into it by
-    ``txn_id`` (the later ``loaded_at`` wins) and the result is published as
-    the new snapshot, so a run costs the snapshot plus its own batches.
-    """
-    dirs = StreamFolders(spark, "ledger_ingest", folder)
-    path = dirs.output("versions")
+    return merge
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        new_versions = version_changes(batch).where(F.col("change") == 1).drop("change")
-        new_versions.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    _run(spark, folder, upsert, dirs, files_per_batch)
-    return merge_into_snapshot(spark, path, TableStore(spark, dirs.output("snapshots")))
+def _deltas(changes: DataFrame, *keys: str) -> DataFrame:
+    """What change rows add to the cents and the number of transactions of each month and further ``keys``."""
+    cents = (F.col("change") * F.col("amount") * 100).cast("long")
+    dated = changes.where(F.col("date").isNotNull()).withColumn("month", F.trunc("date", "month"))
+    return dated.groupBy("account_id", "month", *keys).agg(
+        F.coalesce(F.sum(cents), F.lit(0)).alias("cents"), F.sum("change").cast("long").alias("n")
+    )
 
 
-def merge_into_snapshot(spark: SparkSession, versions_path: str, store: TableStore) -> DataFrame:
-    """Upsert versions written after the current snapshot into it and publish the result."""
-    versions = read_batches(spark, versions_path, CHANGE_SCHEMA.replace("change int, ", ""))
-    base, as_of = _snapshot(store, "current")
-    newer = versions.where(F.col("batch_id") > as_of)
-    candidates = newer.select(*LEDGER_COLUMNS)
-    if base is not None:
-        candidates = base.select(*LEDGER_COLUMNS).unionByName(candidates)
-    merged = _with_as_of(_latest_per_txn(candidates, LEDGER_COLUMNS), versions, as_of)
-    return store.publish(merged, "current").select(*LEDGER_COLUMNS)
+def _money(cents: str):
+    return (F.col(cents).cast("decimal(38,0)") / 100).cast("decimal(38,2)")
 
 
-# -- monthly totals ----------------------------------------------------------
+def _month_table(spark: SparkSession, folder: str) -> BatchTable:
+    folders = StreamFolders(spark, "monthly_totals", folder)
+    return BatchTable(folders, "totals", "account_id long, month date, cents long, n long", _summed("account_id", "month"))
 
 
-def _month_deltas(changes: DataFrame) -> DataFrame:
-    dated = changes.where(F.col("date").isNotNull())
-    return dated.groupBy("account_id", F.trunc("date", "month").alias("month")).agg(
-        F.sum(F.when(F.col("amount").isNotNull(), F.col("change") * F.col("amount") * 100)).cast("bigint").alias("d_cents"),
-        F.sum("change").cast("bigint").alias("d_rows"),
-    )
+def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending and transactions per account and month over the current versions taken in so far."""
+    totals = _month_table(spark, folder).read().where(F.col("n") > 0)
+    return totals.select("account_id", "month", _money("cents").alias("total"), F.col("n").alias("n_transactions"))
 
 
 def stream_monthly_totals(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Monthly totals per account over current versions, updated by deltas per micro-batch."""
-    dirs = StreamFolders(spark, "monthly_totals", folder)
-    path = dirs.output("deltas")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _month_deltas(version_changes(batch)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    _run(spark, folder, write, dirs, files_per_batch)
-    return monthly_totals_from_deltas(spark, path, TableStore(spark, dirs.output("snapshots")))
-
-
-def monthly_totals_from_deltas(spark: SparkSession, path: str, store: TableStore) -> DataFrame:
-    """Sum the deltas written since the last snapshot into it, publish the new snapshot and return totals."""
-    deltas = read_batches(spark, path, "account_id long, month date, d_cents long, d_rows long")
-    snap, as_of = _snapshot(store, "totals")
-    newer = deltas.where(F.col("batch_id") > as_of).select("account_id", "month", "d_cents", "d_rows")
-    if snap is not None:
-        newer = snap.unionByName(newer)
-    sums = newer.groupBy("account_id", "month").agg(
-        F.coalesce(F.sum("d_cents"), F.lit(0)).cast("bigint").alias("d_cents"),
-        F.sum("d_rows").cast("bigint").alias("d_rows"),
-    )
-    published = store.publish(_with_as_of(sums, deltas, as_of), "totals")
-    totals = published.withColumnRenamed("d_cents", "cents").withColumnRenamed("d_rows", "rows")
-    return totals.where(F.col("rows") > 0).select(
-        "account_id",
-        "month",
-        (F.col("cents").cast("decimal(38,0)") / 100).cast("decimal(38,2)").alias("total"),
-        F.col("rows").cast("bigint").alias("n_transactions"),
-    )
+    """Monthly totals per account over current versions, moved by each micro-batch's changes."""
+    table = _month_table(spark, folder)
+    follow_ledger(table.folders, folder, lambda changes, batch_id: table.write(_deltas(changes), batch_id), [table], files_per_batch)
+    return monthly_totals(spark, folder)
 
 
 # -- overspending alerts -----------------------------------------------------
@@ -139,11 +87,38 @@ def monthly_totals_from_deltas(spark: SparkSession, path: str, store: TableStore
 _KEYS = ["account_id", "month", "category"]
 
 
-def _category_deltas(changes: DataFrame, budgeted: list[str]) -> DataFrame:
-    rows = changes.where(F.col("date").isNotNull() & F.col("category").isin(*budgeted))
-    return rows.groupBy("account_id", F.trunc("date", "month").alias("month"), "category").agg(
-        F.sum(F.when(F.col("amount").isNotNull(), F.col("change") * F.col("amount") * 100)).cast("bigint").alias("d_cents"),
-        F.sum("change").cast("bigint").alias("d_rows"),
+def _last_events(rows: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("event", "at", "batch"), "batch").alias("last")
+    return rows.groupBy(*_KEYS).agg(last).select(*_KEYS, "last.*")
+
+
+def _alert_tables(spark: SparkSession, folder: str) -> tuple[BatchTable, BatchTable]:
+    """Totals per account, month and budget line, and the last event of each: an alert raised or withdrawn."""
+    folders = StreamFolders(spark, "overspending_alerts", folder)
+    keys = "account_id long, month date, category string"
+    totals = BatchTable(folders, "totals", f"{keys}, cents long, n long", _summed(*_KEYS))
+    events = BatchTable(folders, "events", f"{keys}, event string, at timestamp_ntz, batch long", _last_events)
+    return totals, events
+
+
+def _events(totals: DataFrame, last: DataFrame, recommended: DataFrame, batch_id: int) -> DataFrame:
+    """The last event of each total held against its line: a new one where the alert's state changes."""
+    over = F.coalesce(F.col("cents") / 100.0 > F.col("recommended"), F.lit(False))
+    event = F.when(over, F.lit("raised")).when(F.col("event").isNotNull(), F.lit("withdrawn"))
+    judged = totals.join(recommended, ["account_id", "category"], "left").join(last, _KEYS, "left")
+    same = F.coalesce(F.col("event") == event, F.lit(False))
+    at = F.when(same, F.col("at")).otherwise(F.localtimestamp())
+    batch = F.when(same, F.col("batch")).otherwise(F.lit(batch_id))
+    return judged.select(*_KEYS, event.alias("event"), at.alias("at"), batch.cast("long").alias("batch")).where(F.col("event").isNotNull())
+
+
+def open_alerts(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Alerts that stand after the last finished micro-batch."""
+    totals, events = _alert_tables(spark, folder)
+    recommended = goal_aware_allocations(read_profiles(spark, folder), policy).select("account_id", "category", "recommended")
+    raised = events.read().where(F.col("event") == "raised")
+    return raised.join(totals.read(), _KEYS).join(recommended, ["account_id", "category"]).select(
+        *_KEYS, _money("cents").alias("month_total"), "recommended", F.col("at").alias("alerted_at")
     )
 
 
@@ -152,132 +127,51 @@ def stream_overspending_alerts(
 ) -> DataFrame:
     """Alerts for account-month-category spending above the recommended line, raised and withdrawn as data streams in.
 
-    Each micro-batch writes its deltas, re-evaluates only the keys it touched
-    against their totals, and records alert changes (``raised`` /
-    ``withdrawn``) as events.  Totals and the last event per key come from
-    the snapshots published at the end of the previous run plus the batches
-    written since, so a batch's work does not grow with the stream's history.
-    A replayed batch reads only the batches before it, so it writes the same
-    events again.
+    Each micro-batch holds only the totals that it touched against their lines.
+    At the end of a run all totals are, since a changed income or goal moves
+    lines that no new delivery touches.
     """
-    dirs = StreamFolders(spark, "overspending_alerts", folder)
-    store = TableStore(spark, dirs.output("snapshots"))
-    deltas_path, events_path = dirs.output("deltas"), dirs.output("events")
+    totals, events = _alert_tables(spark, folder)
     budgeted = [c for c, _ in policy.budget_shares]
     recommended = goal_aware_allocations(read_profiles(spark, folder), policy).select("account_id", "category", "recommended")
-    snap_totals, totals_as_of = _snapshot(store, "totals")
-    snap_events, events_as_of = _snapshot(store, "events")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _category_deltas(version_changes(batch), budgeted).write.mode("overwrite").parquet(
-            f"{deltas_path}/batch_id={batch_id}"
-        )
-        touched = spark.read.parquet(f"{deltas_path}/batch_id={batch_id}").select(*_KEYS).distinct()
-        totals = _key_totals(spark, deltas_path, snap_totals, totals_as_of, upto=batch_id, keys=touched)
-        status = totals.join(recommended, ["account_id", "category"]).select(
-            *_KEYS, (F.col("cents") / 100.0 > F.col("recommended")).alias("over")
-        )
-        last = _last_events(spark, events_path, snap_events, events_as_of, before=batch_id, keys=touched)
-        raised_before = F.coalesce(F.col("event") == "raised", F.lit(False))
-        changes = status.join(last.select(*_KEYS, "event"), _KEYS, "left").select(
-            *_KEYS,
-            F.when(F.col("over") & ~raised_before, F.lit("raised"))
-            .when(~F.col("over") & raised_before, F.lit("withdrawn"))
-            .alias("event"),
-            F.localtimestamp().alias("at"),
-        )
-        changes.where(F.col("event").isNotNull()).write.mode("overwrite").parquet(f"{events_path}/batch_id={batch_id}")
-
-    _run(spark, folder, write, dirs, files_per_batch)
-    return _publish_alerts(spark, store, deltas_path, events_path, recommended)
-
-
-_DELTA_SCHEMA = "account_id long, month date, category string, d_cents long, d_rows long"
-_EVENT_SCHEMA = "account_id long, month date, category string, event string, at timestamp_ntz"
-
-
-def _key_totals(spark, deltas_path, snap, as_of, upto=None, keys=None) -> DataFrame:
-    """Cents per key: the snapshot plus deltas of batches after it (up to ``upto``), for ``keys`` if given."""
-    deltas = read_batches(spark, deltas_path, _DELTA_SCHEMA).where(F.col("batch_id") > as_of)
-    if upto is not None:
-        deltas = deltas.where(F.col("batch_id") <= upto)
-    parts = deltas.select(*_KEYS, "d_cents")
-    if snap is not None:
-        parts = snap.select(*_KEYS, "d_cents").unionByName(parts)
-    if keys is not None:
-        parts = parts.join(keys, _KEYS, "left_semi")
-    return parts.groupBy(*_KEYS).agg(F.coalesce(F.sum("d_cents"), F.lit(0)).cast("bigint").alias("cents"))
-
-
-def _last_events(spark, events_path, snap, as_of, before=None, keys=None) -> DataFrame:
-    """Each key's latest event and its time: the snapshot's, unless a later batch has one."""
-    events = read_batches(spark, events_path, _EVENT_SCHEMA).where(F.col("batch_id") > as_of)
-    if before is not None:
-        events = events.where(F.col("batch_id") < before)
-    parts = events.select(*_KEYS, "event", "at", "batch_id")
-    if snap is not None:
-        parts = snap.select(*_KEYS, "event", "at", F.lit(as_of).cast("int").alias("batch_id")).unionByName(parts)
-    if keys is not None:
-        parts = parts.join(keys, _KEYS, "left_semi")
-    return parts.groupBy(*_KEYS).agg(F.max_by("event", "batch_id").alias("event"), F.max_by("at", "batch_id").alias("at"))
-
-
-def _publish_alerts(spark, store: TableStore, deltas_path, events_path, recommended) -> DataFrame:
-    """Publish the run's totals and last-event snapshots, and return the open alerts.
-
-    Every total is held against today's recommended line first, since a changed
-    income or goal moves lines that no new delivery touches.
-    """
-    snap_totals, totals_as_of = _snapshot(store, "totals")
-    snap_events, events_as_of = _snapshot(store, "events")
-    all_deltas = read_batches(spark, deltas_path, _DELTA_SCHEMA)
-    all_events = read_batches(spark, events_path, _EVENT_SCHEMA)
-    totals = _key_totals(spark, deltas_path, snap_totals, totals_as_of).withColumnRenamed("cents", "d_cents")
-    totals = store.publish(_with_as_of(totals, all_deltas, totals_as_of), "totals").drop("as_of_batch")
-    last = _last_events(spark, events_path, snap_events, events_as_of)
-    over = F.coalesce(F.col("d_cents") / 100.0 > F.col("recommended"), F.lit(False))
-    event = F.when(over, F.lit("raised")).when(F.col("event").isNotNull(), F.lit("withdrawn"))
-    judged = totals.join(recommended, ["account_id", "category"], "left").join(last, _KEYS, "left").select(
-        *_KEYS, event.alias("event"), F.when(F.col("event") == event, F.col("at")).otherwise(F.localtimestamp()).alias("at")
-    )
-    judged = judged.where(F.col("event").isNotNull())
-    last = store.publish(_with_as_of(judged, all_events, events_as_of), "events").drop("as_of_batch")
-    open_alerts = last.where(F.col("event") == "raised")
-    return open_alerts.join(totals, _KEYS).join(recommended, ["account_id", "category"]).select(
-        *_KEYS,
-        (F.col("d_cents").cast("decimal(38,0)") / 100).cast("decimal(38,2)").alias("month_total"),
-        "recommended",
-        F.col("at").alias("alerted_at"),
-    )
+
+    def judge(changes: DataFrame, batch_id: int) -> None:
+        touched = totals.write(_deltas(changes.where(F.col("category").isin(*budgeted)), "category"), batch_id).select(*_KEYS)
+        now = totals.read(before=batch_id + 1).join(touched, _KEYS, "left_semi")
+        last = events.read(before=batch_id).join(touched, _KEYS, "left_semi")
+        events.write(_events(now, last, recommended, batch_id), batch_id)
+
+    follow_ledger(totals.folders, folder, judge, [totals, events], files_per_batch)
+    last_batch = totals.folders.last_batch()
+    events.save_snapshot(_events(totals.read(), events.read(), recommended, last_batch), last_batch)
+    return open_alerts(spark, folder, policy)
 
 
 # -- categories --------------------------------------------------------------
 
 
+def _label_table(spark: SparkSession, folder: str) -> BatchTable:
+    folders = StreamFolders(spark, "categorize", folder)
+    return BatchTable(folders, "labels", "txn_id long, account_id long, loaded_at timestamp_ntz, predicted_category string", latest_per_txn)
+
+
+def transaction_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The label of every transaction taken in so far."""
+    return _label_table(spark, folder).read().select("txn_id", "account_id", "loaded_at", "predicted_category")
+
+
 def stream_categorize_transactions(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Rule labels for each transaction's current version, written per micro-batch.
 
-    The rule table is read once when the run starts and compiled into one
-    expression, as the batch job does.
+    The rule table is read and indexed once when the run starts, and labels
+    each batch the same way as the batch job labels the whole ledger.
     """
-    dirs = StreamFolders(spark, "categorize", folder)
-    path = dirs.output("labels")
-    rules = read_rules(spark, folder).collect()
-    label = compiled_rule_label(rules)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        current = version_changes(batch).where(F.col("change") == 1)
-        labelled = current.select("txn_id", "account_id", "loaded_at", label.alias("predicted_category"))
-        labelled.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    _run(spark, folder, write, dirs, files_per_batch)
-    written = read_batches(spark, path, "txn_id long, account_id long, loaded_at timestamp_ntz, predicted_category string")
-    return _latest_per_txn(written, ["txn_id", "account_id", "loaded_at", "predicted_category"])
-
-
-__all__ = [
-    "stream_ledger_ingest",
-    "stream_monthly_totals",
-    "stream_overspending_alerts",
-    "stream_categorize_transactions",
-]
+    table = _label_table(spark, folder)
+    rules = RuleIndex(read_rules(spark, folder))
+
+    def label(changes: DataFrame, batch_id: int) -> None:
+        labelled = rules.label(changes.where(F.col("change") == 1))
+        table.write(labelled.select("txn_id", "account_id", "loaded_at", "predicted_category"), batch_id)
+
+    follow_ledger(table.folders, folder, label, [table], files_per_batch)
+    return transaction_labels(spark, folder)

@@ -13,6 +13,7 @@ from spendscope.operators import categorize as cat
 from spendscope.operators import ledger as led
 from spendscope.sources.tables import LEDGER_SCHEMA, PROFILES_SCHEMA, RULES_SCHEMA
 from spendscope.streaming import jobs as sj
+from spendscope.streaming import ledger_stream
 from tests.oracle import assert_same
 
 D = Decimal
@@ -157,3 +158,32 @@ def test_alerts_are_the_over_budget_months(spark, sf0001):
     got = sorted((r["account_id"], r["month"], r["category"], r["month_total"]) for r in alerts.collect())
     want = sorted((r["account_id"], r["month"], r["category"], r["month_total"]) for r in history.collect())
     assert got == want and len(got) > 0
+
+
+def _totals(rows):
+    return sorted((r["account_id"], str(r["month"]), r["total"], r["n_transactions"]) for r in rows.collect())
+
+
+def test_results_are_current_within_a_run_and_after_a_replay(spark, stream_folder, monkeypatch):
+    """Read results between micro-batches, replay the last one, and merge snapshots with a clock running backwards."""
+    monkeypatch.setattr(ledger_stream, "MERGE_EVERY", 1)
+    clock = iter(range(10**6, 0, -1))
+    monkeypatch.setattr("spendscope.plans.store.time.time_ns", lambda: next(clock))
+    _write_folder(spark, stream_folder, 3)
+    seen = []
+    finish = ledger_stream.StreamFolders.finish_batch
+
+    def look(folders, batch_id):
+        finish(folders, batch_id)
+        seen.append(_totals(sj.monthly_totals(spark, stream_folder)))
+
+    monkeypatch.setattr(ledger_stream.StreamFolders, "finish_batch", look)
+    final = _totals(sj.stream_monthly_totals(spark, stream_folder, files_per_batch=1))
+    assert seen[0] == [(10, "2025-01-01", D("150.00"), 2), (11, "2025-01-01", D("900.00"), 1)]
+    assert len(seen) == 3 and seen[-1] == final and seen[1] != seen[0]
+    # The stream stopped after the last batch was written but before it was noted as done.
+    commits = f"{ledger_stream.StreamFolders(spark, 'monthly_totals', stream_folder).checkpoint}/commits"
+    for name in ("2", ".2.crc"):
+        os.remove(f"{commits}/{name}")
+    assert _totals(sj.stream_monthly_totals(spark, stream_folder, files_per_batch=1)) == final
+    assert len(seen) == 4
