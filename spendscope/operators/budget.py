@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from spendscope.policy import DEFAULT_POLICY, Policy
 
 
+_EXACT = "decimal(38,6)"
+
+
 def counted_profiles(profiles: DataFrame) -> DataFrame:
     """Profiles that can be budgeted: those with a known monthly income."""
     return profiles.where(F.col("monthly_income").isNotNull())
@@ -47,13 +50,14 @@ def goal_savings_boost(profiles: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     )
 
 
-def goal_aware_allocations(profiles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def exact_allocations(profiles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per counted profile, the nine budget lines with the savings share raised by the boost.
 
     With a positive boost ``b`` the savings share becomes ``min(base + b, cap)``
     and each funding line ``max(base − b/3, floor)``; other lines keep their
     base share.  The nine lines are an inline array exploded per profile, so
-    no join is needed.
+    no join is needed.  ``thrice`` is three times the recommended amount as an
+    exact decimal, for comparisons in which a tie must be a tie.
     """
     boosted = counted_profiles(profiles).select(
         "account_id",
@@ -79,9 +83,15 @@ def goal_aware_allocations(profiles: DataFrame, policy: Policy = DEFAULT_POLICY)
         "category",
         third(F.col("thrice")).alias("share"),
         third(F.col("monthly_income") * F.col("thrice")).alias("recommended"),
+        (F.col("monthly_income") * F.col("thrice")).cast(_EXACT).alias("thrice"),
     )
 
 
+def goal_aware_allocations(profiles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per counted profile, the nine recommended budget lines: share of income and amount."""
+    return exact_allocations(profiles, policy).drop("thrice")
+
+
 def budget_targets(profiles: DataFrame, allocations: DataFrame | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Needs, wants and savings targets of the 50/30/20 rule, with the boosted savings line."""
     allocations = goal_aware_allocations(profiles, policy) if allocations is None else allocations
@@ -100,41 +110,48 @@ def budget_targets(profiles: DataFrame, allocations: DataFrame | None = None, po
 
 def eligible_accounts(overview: DataFrame, profiles: DataFrame) -> DataFrame:
     """Accounts in the budget stage: counted profile and at least one observed month."""
-    months = overview.where(F.col("n_months") >= 1).select("account_id", "avg_monthly")
+    months = overview.where(F.col("n_months") >= 1).select("account_id", "n_months", "avg_monthly")
     return months.join(counted_profiles(profiles).select("account_id", "monthly_income"), "account_id")
 
 
-def budget_variance(monthly_average: DataFrame, allocations: DataFrame, eligible: DataFrame) -> DataFrame:
+def exact_variance(spend: DataFrame, allocations: DataFrame, eligible: DataFrame) -> DataFrame:
     """Monthly actual against recommended over the union of spent and budgeted categories.
 
     Built as a union and one grouped aggregate rather than a full outer join,
-    so each side is shuffled once and combined map-side.
+    so each side is shuffled once and combined map-side.  ``over`` is the excess
+    over all of the account's months, times three, as an exact decimal: doubles
+    of an average and a line that are equal need not be.
     """
-    keys = eligible.select("account_id")
-    actual = monthly_average.join(keys, "account_id").select(
-        "account_id", "category", "monthly_actual", F.lit(None).cast("double").alias("recommended")
+    months = eligible.select("account_id", "n_months")
+    actual = spend.drop("n_months").join(months, "account_id").select(
+        "account_id", "category", "n_months", "monthly_actual", (F.col("total") * 3).cast(_EXACT).alias("over"), F.lit(None).cast("double").alias("recommended")
     )
-    budgeted = allocations.join(keys, "account_id").select(
-        "account_id", "category", F.lit(None).cast("double").alias("monthly_actual"), "recommended"
+    line = (F.col("thrice") * F.col("n_months")).cast(_EXACT)
+    budgeted = allocations.join(months, "account_id").select(
+        "account_id", "category", "n_months", F.lit(None).cast("double").alias("monthly_actual"), (-line).alias("over"), "recommended"
     )
     merged = actual.unionByName(budgeted).groupBy("account_id", "category").agg(
         F.coalesce(F.max("monthly_actual"), F.lit(0.0)).alias("monthly_actual"),
         F.coalesce(F.max("recommended"), F.lit(0.0)).alias("recommended"),
+        F.sum("over").cast(_EXACT).alias("over"),
+        F.max("n_months").alias("n_months"),
     )
     return merged.withColumn("delta", F.col("monthly_actual") - F.col("recommended"))
 
 
-def budget_vs_actual(monthly_average: DataFrame, allocations: DataFrame, eligible: DataFrame) -> DataFrame:
+def budget_variance(variance: DataFrame) -> DataFrame:
+    """Per account and category, monthly actual, recommended amount and their difference."""
+    return variance.select("account_id", "category", "monthly_actual", "recommended", "delta")
+
+
+def budget_vs_actual(variance: DataFrame, allocations: DataFrame) -> DataFrame:
     """Each budget line beside its monthly actual, flagged when actual exceeds it."""
-    lines = allocations.join(eligible.select("account_id"), "account_id")
-    joined = lines.join(monthly_average, ["account_id", "category"], "left")
-    actual = F.coalesce(F.col("monthly_actual"), F.lit(0.0))
-    return joined.select(
+    return allocations.select("account_id", "category").join(variance, ["account_id", "category"]).select(
         "account_id",
         "category",
         F.col("recommended").alias("budget"),
-        actual.alias("actual"),
-        (actual > F.col("recommended")).alias("over_budget"),
+        F.col("monthly_actual").alias("actual"),
+        (F.col("over") > 0).alias("over_budget"),
     )
 
 
@@ -159,28 +176,29 @@ def emergency_fund_target(overview: DataFrame, policy: Policy = DEFAULT_POLICY)
     )
 
 
+def _exact_threshold(income_col, policy: Policy):
+    share = (income_col * F.lit(Decimal(policy.overspend_income_share))).cast(_EXACT)
+    return F.greatest(share, F.lit(Decimal(str(policy.overspend_floor))).cast(_EXACT))
+
+
 def overspend_threshold(income_col, policy: Policy = DEFAULT_POLICY):
     """1% of income, at least 10."""
-    share = (income_col * F.lit(Decimal(policy.overspend_income_share))).cast("double")
-    return F.greatest(share, F.lit(float(policy.overspend_floor)))
+    return _exact_threshold(income_col, policy).cast("double")
 
 
 def overspending_categories(variance: DataFrame, eligible: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Categories whose delta is strictly above the threshold, ranked by excess, then name."""
+    """Categories whose excess is strictly above the threshold, ranked by excess, then name."""
     income = eligible.select("account_id", "monthly_income")
-    over = (
-        variance.join(income, "account_id")
-        .withColumn("threshold", overspend_threshold(F.col("monthly_income"), policy))
-        .where(F.col("delta") > F.col("threshold"))
-    )
-    order = Window.partitionBy("account_id").orderBy(F.desc("delta"), F.asc("category"))
+    limit = _exact_threshold(F.col("monthly_income"), policy) * 3 * F.col("n_months")
+    over = variance.join(income, "account_id").where(F.col("over") > limit)
+    order = Window.partitionBy("account_id").orderBy(F.desc("over"), F.asc("category"))
     return over.select(
         "account_id",
         "category",
         "monthly_actual",
         "recommended",
         F.col("delta").alias("excess"),
-        "threshold",
+        overspend_threshold(F.col("monthly_income"), policy).alias("threshold"),
         F.row_number().over(order).alias("rank"),
     )
 

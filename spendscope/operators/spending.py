@@ -128,16 +128,18 @@ def expense_overview(totals: DataFrame) -> DataFrame:
     )
 
 
-def category_monthly_average(totals: DataFrame, overview: DataFrame | None = None) -> DataFrame:
-    """Category total divided by the account's number of observed months (not the category's)."""
+def category_spend(totals: DataFrame, overview: DataFrame | None = None) -> DataFrame:
+    """Per account and category: its total, the account's observed months, and the total per such month."""
     overview = expense_overview(totals) if overview is None else overview
     months = overview.where(F.col("n_months") >= 1).select("account_id", "n_months")
     cats = category_totals(totals).select("account_id", "category", "total")
-    return cats.join(months, "account_id").select(
-        "account_id",
-        "category",
-        (F.col("total").cast("double") / F.col("n_months")).alias("monthly_actual"),
-    )
+    monthly = F.col("total").cast("double") / F.col("n_months")
+    return cats.join(months, "account_id").select("account_id", "category", "total", "n_months", monthly.alias("monthly_actual"))
+
+
+def category_monthly_average(totals: DataFrame, overview: DataFrame | None = None) -> DataFrame:
+    """Category total divided by the account's number of observed months (not the category's)."""
+    return category_spend(totals, overview).select("account_id", "category", "monthly_actual")
 
 
 def top_transactions(ledger: DataFrame, n: int = 5) -> DataFrame:

@@ -50,9 +50,13 @@ class Analysis:
     def overview(self) -> DataFrame:
         return sp.expense_overview(self.totals)
 
+    @cached_property
+    def category_spend(self) -> DataFrame:
+        return sp.category_spend(self.totals, self.overview)
+
     @cached_property
     def monthly_average(self) -> DataFrame:
-        return sp.category_monthly_average(self.totals, self.overview)
+        return self.category_spend.select("account_id", "category", "monthly_actual")
 
     @cached_property
     def fence_table(self) -> DataFrame:
@@ -72,9 +76,13 @@ class Analysis:
     def boost(self) -> DataFrame:
         return bud.goal_savings_boost(self._need_profiles(), self.policy)
 
+    @cached_property
+    def exact_allocations(self) -> DataFrame:
+        return bud.exact_allocations(self._need_profiles(), self.policy)
+
     @cached_property
     def allocations(self) -> DataFrame:
-        return bud.goal_aware_allocations(self._need_profiles(), self.policy)
+        return self.exact_allocations.drop("thrice")
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -84,13 +92,17 @@ class Analysis:
     def eligible(self) -> DataFrame:
         return bud.eligible_accounts(self.overview, self._need_profiles())
 
+    @cached_property
+    def exact_variance(self) -> DataFrame:
+        return bud.exact_variance(self.category_spend, self.exact_allocations, self.eligible)
+
     @cached_property
     def variance(self) -> DataFrame:
-        return bud.budget_variance(self.monthly_average, self.allocations, self.eligible)
+        return bud.budget_variance(self.exact_variance)
 
     @cached_property
     def vs_actual(self) -> DataFrame:
-        return bud.budget_vs_actual(self.monthly_average, self.allocations, self.eligible)
+        return bud.budget_vs_actual(self.exact_variance, self.allocations)
 
     @cached_property
     def savings(self) -> DataFrame:
@@ -98,7 +110,7 @@ class Analysis:
 
     @cached_property
     def overspending(self) -> DataFrame:
-        return bud.overspending_categories(self.variance, self.eligible, self.policy)
+        return bud.overspending_categories(self.exact_variance, self.eligible, self.policy)
 
     @cached_property
     def investments(self) -> DataFrame:

@@ -16,9 +16,12 @@ from spendscope.operators import advice as adv
 from spendscope.operators import anomalies as anom
 from spendscope.operators import budget as bud
 from spendscope.operators import categorize as cat
+from spendscope.operators import cleaning
 from spendscope.operators import classifier as clf
 from spendscope.operators import forecast as fc
 from spendscope.operators import ledger as led
+from spendscope.operators import patterns
+from spendscope.operators import reconcile
 from spendscope.operators import reports as rep
 from spendscope.operators import spending as sp
 from spendscope.plans import ingest
@@ -28,7 +31,7 @@ from spendscope.session import ensure_checkpoint_dir
 from spendscope.sources import expense_csv
 from spendscope.sources import report_files as files
 from spendscope.sources import uploads as upl
-from spendscope.sources.tables import read_ledger, read_profiles, read_questions, read_rules, read_uploads
+from spendscope.sources.tables import read_ledger, read_profiles, read_questions, read_rules, read_statement_uploads, read_uploads
 
 
 def _analysis(spark: SparkSession, folder: str, with_profiles: bool = True, shared: bool = False) -> Analysis:
@@ -246,6 +249,23 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return fc.forecast_backtest(_analysis(spark, folder, False).indexed)
 
 
+def trend_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The slope of each account's trend line split among its categories."""
+    a = _analysis(spark, folder, False)
+    return patterns.trend_drivers(a.totals, a.indexed)
+
+
+def seasonal_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar months that lie above or below an account's trend line year after year."""
+    return patterns.seasonal_patterns(_analysis(spark, folder, False).indexed)
+
+
+def overspending_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Coming months and categories whose forecast spending exceeds the budget."""
+    a = _analysis(spark, folder)
+    return patterns.overspending_outlook(a.profiles, a.allocations, fc.category_forecast(a.totals), a.forecast)
+
+
 # -- ledger hygiene and categories -------------------------------------------
 
 
@@ -255,6 +275,14 @@ def dedupe_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore.for_session(spark).publish(current, "ledger_current")
 
 
+def clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger made fit for analysis, published as a table; unusable transactions go to one of their own."""
+    store = TableStore.for_session(spark)
+    current = store.publish(led.dedupe_ledger(read_ledger(spark, folder)), "ledger_current")
+    store.publish(cleaning.quarantined(current), "ledger_quarantine")
+    return store.publish(cleaning.clean_ledger(current, read_rules(spark, folder)), "ledger_clean")
+
+
 def ledger_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Per account, counts of repeats, superseded versions, nulls, unknown labels, late and future rows."""
     return led.ledger_quality_checks(read_ledger(spark, folder))
@@ -301,6 +329,39 @@ def replace_account_ledgers(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore.for_session(spark).publish(merged, "ledger_merged")
 
 
+def _parsed_statements(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """Both kinds of uploads parsed, each published once so that verdicts and rows don't parse them again."""
+    store = TableStore.for_session(spark)
+    tables = {"uploads": read_uploads(spark, folder), "statements": read_statement_uploads(spark, folder)}
+    return [store.publish(upl.parse_uploads(t, line_breaks=True), f"parsed_{name}") for name, t in tables.items()]
+
+
+def upload_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row of an account's latest accepted upload paired with a ledger transaction, or found missing there."""
+    uploaded = upl.latest_rows(*_parsed_statements(spark, folder))
+    return reconcile.reconcile_uploads(uploaded, led.dedupe_ledger(read_ledger(spark, folder)))
+
+
+def analyze_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The full analysis and executive report of what each account uploaded last, published as a table.
+
+    The rows of an account's latest accepted upload take the place of its
+    ledger, as transactions of their own.  Rejected uploads are recorded with
+    their message.
+    """
+    store = TableStore.for_session(spark)
+    parsed = _parsed_statements(spark, folder)
+    for rows in parsed:
+        ingest.quarantine_rejected(store, rows)
+    uploaded = store.publish(upl.latest_rows(*parsed), "latest_uploads")
+    ledger = uploaded.withColumnsRenamed({"line_no": "txn_id", "uploaded_at": "loaded_at"})
+    totals = store.publish(sp.account_month_category_totals(ledger), "upload_totals")
+    analysis = Analysis(ledger, read_profiles(spark, folder), totals=totals)
+    owners = uploaded.select("account_id", "upload_id").distinct()
+    found = owners.join(rep.full_analysis(analysis), "account_id").join(rep.executive_report(analysis), "account_id", "left")
+    return store.publish(found, "upload_analysis")
+
+
 # -- combined results and text -----------------------------------------------
 
 def check_ledger(ledger: DataFrame) -> None:

@@ -21,7 +21,7 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """Read report files back into ``(account_id, report)`` rows."""
     files = spark.read.text(path, wholetext=True)
     pieces = files.select(F.explode(F.split(F.col("value"), f"(?m)^{HEADING}")).alias("piece")).where(F.col("piece") != "")
-    pattern = r"(?s)^(\d+)\n(.*)\n$"
+    pattern = r"(?s)^(-?\d+)\n(.*)\n$"
     return pieces.select(
         F.regexp_extract("piece", pattern, 1).cast("bigint").alias("account_id"),
         F.regexp_extract("piece", pattern, 2).alias("report"),

@@ -66,6 +66,7 @@ SCHEMAS = {
     "profiles": PROFILES_SCHEMA,
     "questions": QUESTIONS_SCHEMA,
     "uploads": UPLOADS_SCHEMA,
+    "statement_uploads": UPLOADS_SCHEMA,
     "category_rules": RULES_SCHEMA,
 }
 
@@ -93,5 +94,9 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "uploads")
 
 
+def read_statement_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "statement_uploads")
+
+
 def read_rules(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "category_rules")

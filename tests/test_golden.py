@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spendscope.operators import anomalies as anom
 from spendscope.plans.analysis import Analysis
+from spendscope.sources import report_files
 from spendscope.sources.tables import LEDGER_SCHEMA, PROFILES_SCHEMA
 
 # Published sample data of one household: amounts per category and month (April to June 2025).
@@ -276,3 +277,29 @@ def test_duplicate_suspects(spark):
     current = led.dedupe_ledger(spark.createDataFrame(rows, LEDGER_SCHEMA))
     got = sorted((r["txn_id"], r["n_same"]) for r in led.duplicate_suspects(current).collect())
     assert got == [(2, 2), (3, 2)]
+
+
+def _spending(amount, months=3, category="Food & Dining"):
+    """Made-up transactions of one amount in each of several months."""
+    return [(m, 1, dt.date(2025, m, 3), D(amount), category, "shop", LOADED) for m in range(1, months + 1)]
+
+
+def test_spending_exactly_on_a_budget_line_is_not_over_it(spark):
+    def over(amount):
+        rows = analysis(spark, _spending(amount), income="501", goals="").vs_actual.collect()
+        return {r["category"]: r["over_budget"] for r in rows}["Food & Dining"]
+
+    assert not over("60.12") and over("60.13") and not over("60.11")
+
+
+def test_an_excess_equal_to_the_threshold_does_not_count(spark):
+    def names(amount, months):
+        return [r["category"] for r in analysis(spark, _spending(amount, months), income="501", goals="").overspending.collect()]
+
+    assert names("70.12", 1) == names("70.12", 3) == [] and names("70.13", 3) == ["Food & Dining"]
+
+
+def test_reports_of_negative_account_ids_read_back(spark, tmp_path):
+    reports = spark.createDataFrame([(-5, "one\ntwo"), (7, "three")], "account_id long, report string")
+    report_files.write_reports(reports, str(tmp_path / "reports"))
+    assert sorted(tuple(r) for r in report_files.read_reports(spark, str(tmp_path / "reports")).collect()) == [(-5, "one\ntwo"), (7, "three")]
