@@ -13,12 +13,11 @@ others are joined by Spark, so the vocabulary may grow without bound.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import batched, pairwise, repeat
 from math import exp, inf, log, log1p
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,7 @@ from spendscope.llm.sentencepiece_codec import load_vocabulary
 DISCOUNT = 0.75  # taken from each word's count and given to spelling
 FREQUENT = 400_000  # words of at most LONGEST_CACHED bytes sent to every task
 HELD_WORDS = 500_000  # words that a task counts before it passes them on
+WORDS_AT_ONCE = 10_000  # words whose lattices are summed together
 ROUNDS = 4  # of fitting the pieces' weights
 
 
@@ -54,44 +54,108 @@ class Lattice:
         self.logs: dict[bytes, float | None] = {piece[:i]: None for piece in uses for i in range(1, len(piece))}
         self.logs |= {piece: log(n) + (-log(first) if piece[:1] == b" " else after) for piece, n in uses.items()}
 
-    def edges(self, word: bytes) -> Iterator[tuple[int, int, bytes, float]]:
-        """Start, stop, piece and log probability of every piece in the word, by start."""
+        # The same pieces as a tree: the node after each node and byte, and the weight of the piece that ends there.
+        node = {beginning: i for i, beginning in enumerate(self.logs, 1)} | {b"": 0}
+        steps = sorted((node[beginning[:-1]] * 256 + beginning[-1], i) for beginning, i in node.items() if i)
+        self.steps, self.nodes = (np.array(column, np.int64) for column in zip(*steps))
+        self.weights = np.array([np.nan, *(np.nan if weight is None else weight for weight in self.logs.values())])
+
+    def edges(self, word: bytes) -> Iterator[tuple[int, int, float]]:
+        """Start, stop and log probability of every piece in the word, by start."""
         text, find = b" " + word, self.logs.get
         for start in range(len(text)):
             for stop in range(start + 1, len(text) + 1):
-                piece = text[start:stop]
-                weight = find(piece, 1.0)
+                weight = find(text[start:stop], 1.0)
                 if weight is None:
                     continue
                 if weight > 0:  # nothing begins like this
                     break
-                yield start, stop, piece, weight
+                yield start, stop, weight
 
-    def forward(self, edges: Iterable[tuple[int, int, bytes, float]], size: int) -> list[float]:
-        """Log of the summed probabilities of all paths to each position."""
-        total = [0.0] + [-inf] * (size + 1)
-        for start, stop, _, weight in edges:
+    def spell(self, word: bytes) -> float:
+        """Natural log of the word's probability, summed over all its segmentations."""
+        total = [0.0] + [-inf] * (len(word) + 1)
+        for start, stop, weight in self.edges(word):
             new, old = total[start] + weight, total[stop]
             total[stop] = new + log1p(exp(old - new)) if old < new else old + log1p(exp(new - old))
-        return total
+        return total[-1] + self.end
 
-    def spell(self, word: bytes) -> float:
-        """Natural log of the word's probability, summed over all its segmentations."""
-        return self.forward(self.edges(word), len(word))[-1] + self.end
+    def spell_all(self, words: list[bytes]) -> np.ndarray:
+        """``spell`` for many words at once."""
+        lattices = Lattices(self, words)
+        return lattices.forward()[lattices.last] + self.end
 
     def expected(self, words: Iterable[bytes]) -> dict[bytes, float]:
         """Each piece's expected number of uses in ``words``."""
-        uses: dict[bytes, float] = defaultdict(float)
-        for word in words:
-            edges = list(self.edges(word))
-            total = self.forward(edges, len(word))
-            size = len(word) + 1
-            backward = [(size - stop, size - start, piece, weight) for start, stop, piece, weight in reversed(edges)]
-            backward.sort(key=itemgetter(0))
-            rest = self.forward(backward, len(word))
-            for start, stop, piece, weight in edges:
-                uses[piece] += exp(total[start] + weight + rest[size - stop] - total[size])
-        return uses
+        uses = np.zeros(len(self.weights))
+        for some in batched(words, WORDS_AT_ONCE):
+            lattices = Lattices(self, list(some))
+            before, after = lattices.forward(), lattices.backward()
+            whole = before[lattices.last][lattices.word]
+            share = np.exp(before[lattices.start] + self.weights[lattices.node] + after[lattices.stop] - whole)
+            uses += np.bincount(lattices.node, share, len(uses))
+        pieces = [b"", *self.logs]
+        return {pieces[i]: float(uses[i]) for i in np.flatnonzero(uses)}
+
+
+class Lattices:
+    """The lattices of many words side by side, with one place for each boundary between bytes.
+
+    Edge ``i`` is a piece of the word ``word[i]`` from place ``start[i]`` to
+    ``stop[i]``.  The recursions take one step for all words at a time.
+    """
+
+    def __init__(self, lattice: Lattice, words: list[bytes]):
+        text = np.frombuffer(b"".join(b" " + word for word in words), np.uint8).astype(np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        ends = np.cumsum(sizes)
+        owner = np.repeat(np.arange(len(words)), sizes)
+        left = np.repeat(ends, sizes) - np.arange(len(text))
+        at, node = np.arange(len(text)), np.zeros(len(text), np.int64)
+        found = []
+        depth = 0
+        while len(at):
+            key = node * 256 + text[at + depth]
+            step = np.minimum(np.searchsorted(lattice.steps, key), len(lattice.steps) - 1)
+            known = lattice.steps[step] == key
+            at, node = at[known], lattice.nodes[step[known]]
+            depth += 1
+            whole = ~np.isnan(lattice.weights[node])
+            found.append((at[whole], np.full(whole.sum(), depth), node[whole]))
+            more = left[at] > depth
+            at, node = at[more], node[more]
+        start, size, self.node = (np.concatenate(column) for column in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+        self.word = owner[start]
+        self.start = start + self.word
+        self.stop = self.start + size
+        self.first = ends - sizes + np.arange(len(words))
+        self.last = ends + np.arange(len(words))
+        self.weight = lattice.weights[self.node]
+
+    def forward(self) -> np.ndarray:
+        """Log of the summed probabilities of all paths from its word's begin to each place."""
+        return self._spread(self.start, self.stop, self.stop - self.first[self.word], self.first)
+
+    def backward(self) -> np.ndarray:
+        """Log of the summed probabilities of all paths from each place to its word's end."""
+        return self._spread(self.stop, self.start, self.last[self.word] - self.start, self.last)
+
+    def _spread(self, source: np.ndarray, target: np.ndarray, distance: np.ndarray, origin: np.ndarray) -> np.ndarray:
+        total = np.full(self.last[-1] + 1 if len(self.last) else 0, -inf)
+        total[origin] = 0.0
+        order = np.lexsort((target, distance))
+        source, target, weight, distance = source[order], target[order], self.weight[order], distance[order]
+        heads = np.flatnonzero(np.r_[True, target[1:] != target[:-1]][: len(target)])
+        counts = np.diff(np.r_[heads, len(target)])
+        steps = np.searchsorted(distance[heads], np.arange(1, distance[-1] + 2 if len(distance) else 1))
+        for a, b in pairwise(steps):
+            if a == b:
+                continue
+            edges = slice(heads[a], heads[b - 1] + counts[b - 1])
+            paths, inner = total[source[edges]] + weight[edges], heads[a:b] - heads[a]
+            highest = np.maximum.reduceat(paths, inner)
+            total[target[heads[a:b]]] = highest + np.log(np.add.reduceat(np.exp(paths - np.repeat(highest, counts[a:b])), inner))
+        return total
 
 
 @dataclass(frozen=True)
@@ -171,16 +235,17 @@ def fit(words: DataFrame, documents: int, first: Lattice) -> Model:
 
 
 def _scored_words(words: DataFrame, model: Model) -> DataFrame:
-    """``word, known, base, score`` of each row of ``words``."""
+    """``word, n, known, base, score`` of each row of ``words``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            some, counts = batch.column("word").to_pylist(), batch.column("n").to_numpy()
-            score = model.words(counts, np.fromiter(map(model.lattice.spell, some), float, len(some)))
-            columns = [batch.column("word"), pa.array((counts > 0).astype(np.int64)), pa.array(model.base(counts)), pa.array(score)]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", "known", "base", "score"])
+        for some in batched(batches, 10):
+            table = pa.Table.from_batches(some)
+            counts = table["n"].to_numpy()
+            score = model.words(counts, model.lattice.spell_all(table["word"].to_pylist()))
+            columns = [table["word"], table["n"], pa.array((counts > 0).astype(np.int64)), pa.array(model.base(counts)), pa.array(score)]
+            yield from pa.table(columns, ["word", "n", "known", "base", "score"]).to_batches()
 
-    return words.select("word", "n").mapInArrow(run, "word binary, known long, base double, score double")
+    return words.select("word", "n").mapInArrow(run, "word binary, n long, known long, base double, score double")
 
 
 def score_documents(docs: DataFrame, held_out: Column, vocabulary: Lattice) -> DataFrame:
@@ -193,8 +258,9 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: Lattice) -> D
     """
     words = materialize(count_words(docs, held_out), "words")
     model = fit(words, docs.filter(~held_out).count(), vocabulary)
-    short = words.filter((F.octet_length("word") <= LONGEST_CACHED) & (F.col("n") > 0))
-    frequent = _scored_words(short.orderBy(F.desc("n"), "word").limit(FREQUENT), model).toArrow()
+    scored = materialize(_scored_words(words, model), "scored-words")
+    short = scored.filter((F.octet_length("word") <= LONGEST_CACHED) & (F.col("n") > 0))
+    frequent = short.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "known", "base", "score").toArrow()
     place = dict(zip(frequent.column("word").to_pylist(), range(len(frequent)), strict=True))
     values = np.array([*(frequent.column(c).to_numpy() for c in ("known", "base", "score")), np.zeros(len(frequent))], float).T
     shipped = docs.sparkSession.sparkContext.broadcast((place, np.vstack([values, np.zeros((1, 4))])))
@@ -222,7 +288,7 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: Lattice) -> D
 
     kind = "row long, word binary, times long, doc_id long, n_tokens long, n_known long, sum_base double, sum_score double"
     parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, kind)
-    joined = parts.join(_scored_words(words, model), "word", "left")
+    joined = parts.join(scored.drop("n"), "word", "left")
 
     def total(own: str, of_word: str) -> Column:
         return F.sum(F.col(own) + F.col("times") * F.coalesce(of_word, F.lit(0)))

@@ -32,6 +32,8 @@ from pyspark.sql import types as T
 
 from spendscope.llm.common import WordCache
 
+CACHED_WORDS = 1_000_000  # some 250 MB in each Python worker
+
 SPACE_MARK = "▁"  # stands for a space in the pieces of a model file
 UNKNOWN_PENALTY = 10.0  # below the lowest score of a unigram vocabulary
 WORDS = re.compile(r" *[^ ]+| +")
@@ -52,6 +54,7 @@ class Vocabulary:
     unknown: int
     merges: bool
     texts: list[bytes] = field(default_factory=list)
+    cached_words: int = CACHED_WORDS
 
     def __post_init__(self):
         self.longest = max(map(len, self.ids), default=1)
@@ -60,7 +63,7 @@ class Vocabulary:
         self.whole_words = not any(re.search("[^ ] ", piece) for piece in self.ids)
         self.halves = WordCache(lambda piece: self._merged(piece, 2))
         self.apart = WordCache(self._stay_apart, 200_000)
-        self.words = WordCache(lambda word: self._packed(self.search(" " + word)), 150_000)
+        self.words = WordCache(lambda word: self._packed(self.search(" " + word)), self.cached_words)
 
     def _merged(self, text: str, parts_left: int = 1) -> list[str]:
         """``text`` merged in rank order, the leftmost of equal ranks first, down to ``parts_left`` parts at least."""
@@ -174,8 +177,8 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def load_vocabulary(model: bytes) -> Vocabulary:
-    """Vocabulary of a SentencePiece model file's contents."""
+def load_vocabulary(model: bytes, cached_words: int = CACHED_WORDS) -> Vocabulary:
+    """Vocabulary of a SentencePiece model file's contents, which remembers the ids of so many words."""
     from sentencepiece import SentencePieceProcessor
 
     file = SentencePieceProcessor(model_proto=model)
@@ -197,7 +200,7 @@ def load_vocabulary(model: bytes) -> Vocabulary:
     # Merge ranks are whole numbers, log probabilities are not.
     merges = all(score.is_integer() for score in scores.values())
     in_order = [byte_ids[b] for b in range(256)] if len(byte_ids) == 256 else None
-    return Vocabulary(ids, scores, in_order, file.unk_id(), merges, texts)
+    return Vocabulary(ids, scores, in_order, file.unk_id(), merges, texts, cached_words)
 
 
 def _with_column(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
@@ -211,15 +214,16 @@ def _replaced(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBa
     )
 
 
-def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids", cached_words: int = CACHED_WORDS) -> DataFrame:
     """``docs`` with the piece ids of each whole text in the array column ``ids``.
 
     A null or empty text has no ids.  Other columns and repeated rows stay as
-    they are; a column already named like ``ids`` is replaced.
+    they are; a column already named like ``ids`` is replaced.  Fewer
+    ``cached_words`` save memory where tasks need it for other things.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = load_vocabulary(model)
+        vocabulary = load_vocabulary(model, cached_words)
         for batch in batches:
             packed = [vocabulary.encode(t.as_py() or "") for t in batch.column(text)]
             ends = np.cumsum([0, *map(len, packed)]) // 4

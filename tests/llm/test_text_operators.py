@@ -273,6 +273,17 @@ def test_lattice_sums_over_all_segmentations():
 
     for word in (b"a", b"abba", b"aabab", b"\xff"):
         assert np.exp(lattice.spell(word)) == pytest.approx(total(b" " + word) * np.exp(lattice.end))
+    draw = random.Random(2)
+    words = [bytes(draw.choices(b"aab\xff", k=draw.randint(1, 40))) for _ in range(500)] + [b"ab" * 2000]
+    assert lattice.spell_all(words) == pytest.approx([lattice.spell(w) for w in words])
+    # Raising a piece's weight a little raises the log probability by its expected uses.
+    uses, log_probability = lattice.expected(words), lattice.spell_all(words).sum()
+    for piece in (b"ba", b" a", b"\xff"):
+        weights = lattice.weights.copy()
+        lattice.weights[1 + list(lattice.logs).index(piece)] += 1e-6
+        assert (lattice.spell_all(words).sum() - log_probability) / 1e-6 == pytest.approx(uses[piece], rel=1e-3)
+        lattice.weights = weights
+    assert lattice.expected([]) == {} and len(lattice.spell_all([])) == 0
 
 
 def test_every_fitting_round_covers_all_words(spark):
