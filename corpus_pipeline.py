@@ -39,7 +39,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """SentencePiece ids of each document, and the text that they decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = sentencepiece_codec.encode(docs.select("doc_id", "text"), model).select("doc_id", "ids")
+    # Reused workers still hold what earlier stages remembered, which leaves room for fewer words.
+    encoded = sentencepiece_codec.encode(docs.select("doc_id", "text"), model, cached_words=150_000).select("doc_id", "ids")
     return sentencepiece_codec.decode(encoded, model)
 
 
