@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -32,7 +33,8 @@ from pyspark.sql import types as T
 
 from spendscope.llm.common import WordCache
 
-CACHED_WORDS = 1_000_000  # some 250 MB in each Python worker
+CACHED_WORDS = 600_000  # some 150 MB in each Python worker
+SHARED_BEGIN = 6  # characters after which the search's state is remembered for other words
 
 SPACE_MARK = "▁"  # stands for a space in the pieces of a model file
 UNKNOWN_PENALTY = 10.0  # below the lowest score of a unigram vocabulary
@@ -63,7 +65,8 @@ class Vocabulary:
         self.whole_words = not any(re.search("[^ ] ", piece) for piece in self.ids)
         self.halves = WordCache(lambda piece: self._merged(piece, 2))
         self.apart = WordCache(self._stay_apart, 200_000)
-        self.words = WordCache(lambda word: self._packed(self.search(" " + word)), self.cached_words)
+        self.words = WordCache(lambda word: self._packed(self._search_word(" " + word)), self.cached_words)
+        self.begins = WordCache(self._begin, 100_000)
 
     def _merged(self, text: str, parts_left: int = 1) -> list[str]:
         """``text`` merged in rank order, the leftmost of equal ranks first, down to ``parts_left`` parts at least."""
@@ -130,6 +133,45 @@ class Vocabulary:
                 done = common
         yield from self._path(reached, done, len(text))
 
+    def _extend(self, text: str, begin: int, starts: list[int], last: list[int | None]) -> None:
+        """Go on with the search of a merging vocabulary from the boundary ``begin`` to the end of a short text."""
+        piece_at, apart = self.ids.get, self.apart
+        for end in range(begin + 1, len(text) + 1):
+            start = end - 1
+            piece = piece_at(text[start:end])
+            if piece is None:
+                piece = -1 - ord(text[start])
+            while True:
+                if piece is not None:
+                    before = last[start]
+                    if before is None or before < 0 or piece < 0 or apart[before, piece]:
+                        break
+                start -= 1
+                piece = piece_at(text[start:end])
+            starts.append(start)
+            last.append(piece)
+
+    def _begin(self, text: str) -> tuple[list[int], list[int | None]]:
+        starts, last = self.begins[text[:-1]] if len(text) > 1 else ([0], [None])
+        starts, last = starts.copy(), last.copy()
+        self._extend(text, len(text) - 1, starts, last)
+        return starts, last
+
+    def _search_word(self, text: str) -> list[int]:
+        """Like ``search``; short words that begin alike go on from the state that the first of them reached there."""
+        if not self.merges or len(text) > 4 * self.longest:
+            return list(self.search(text))
+        begin = text[:SHARED_BEGIN]
+        starts, last = self.begins[begin]
+        if len(text) > len(begin):
+            starts, last = starts.copy(), last.copy()
+            self._extend(text, len(begin), starts, last)
+        path, end = [], len(text)
+        while end:
+            path.append(last[end])
+            end = starts[end]
+        return path[::-1]
+
     @staticmethod
     def _common_boundary(reached: dict, first: int, last: int) -> int:
         """Latest boundary through which the paths to all of ``first..last`` run."""
@@ -148,7 +190,9 @@ class Vocabulary:
             path.append(piece)
         return path[::-1]
 
-    def _packed(self, path: Iterable[int]) -> bytes:
+    def _packed(self, path: list[int]) -> bytes:
+        if min(path, default=0) >= 0:
+            return struct.pack(f"<{len(path)}i", *path)
         ids: list[int] = []
         for piece in path:
             if piece >= 0:
@@ -165,7 +209,7 @@ class Vocabulary:
             return b""
         text = text.replace(SPACE_MARK, " ")
         if not self.whole_words:
-            return self._packed(self.search(" " + text))
+            return self._packed(list(self.search(" " + text)))
         # Each word goes with the spaces before it; the first of them is understood.
         words = [w[1:] for w in WORDS.findall(" " + text)] if text[0] == " " or "  " in text else text.split(" ")
         return b"".join(map(self.words.__getitem__, words))
