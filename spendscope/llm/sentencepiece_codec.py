@@ -18,10 +18,12 @@ searched one by one and their ids cached.
 
 from __future__ import annotations
 
+import gc
 import math
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import pairwise
@@ -64,7 +66,7 @@ class Vocabulary:
         self.pieces = {number: piece for piece, number in self.ids.items()}
         self.whole_words = not any(re.search("[^ ] ", piece) for piece in self.ids)
         self.halves = WordCache(lambda piece: self._merged(piece, 2))
-        self.apart = WordCache(self._stay_apart, 200_000)
+        self.apart = WordCache(self._stay_apart, 200_000 + self.cached_words // 2)
         self.words = WordCache(lambda word: self._packed(self._search_word(" " + word)), self.cached_words)
         self.begins = WordCache(self._begin, 100_000)
 
@@ -247,6 +249,16 @@ def load_vocabulary(model: bytes, cached_words: int = CACHED_WORDS) -> Vocabular
     return Vocabulary(ids, scores, in_order, file.unk_id(), merges, texts, cached_words)
 
 
+@contextmanager
+def _collection_paused() -> Iterator[None]:
+    """No search leaves reference cycles, but looking for them goes through all that is remembered, again and again."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def _with_column(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([f for f in df.schema.fields if f.name != name] + [T.StructField(name, kind)])
 
@@ -269,7 +281,8 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(model, cached_words)
         for batch in batches:
-            packed = [vocabulary.encode(t.as_py() or "") for t in batch.column(text)]
+            with _collection_paused():
+                packed = [vocabulary.encode(t.as_py() or "") for t in batch.column(text)]
             ends = np.cumsum([0, *map(len, packed)]) // 4
             flat = pa.array(np.frombuffer(b"".join(packed), "<i4"))
             yield _replaced(batch, ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat))
