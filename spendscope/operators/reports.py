@@ -9,7 +9,7 @@ data is partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.text import money, percent1, signed_percent1
@@ -17,6 +17,7 @@ from spendscope.operators import budget as bud
 from spendscope.operators import forecast as fc
 from spendscope.operators import spending as sp
 from spendscope.plans.analysis import Analysis
+from spendscope.session import ensure_checkpoint_dir
 
 NO_ANALYSIS_NOTICE = "Please run the full analysis first."
 
@@ -275,27 +276,46 @@ def _digest(base: DataFrame, tables: list[DataFrame], facts: list[Column]) -> Da
     return base.select("account_id", F.concat_ws("\n", *facts).alias("digest"))
 
 
-def expense_digest(a: Analysis) -> DataFrame:
-    """Per ledger account, the expense facts a writer needs, as one text.
+def _numbered_outliers(a: Analysis) -> DataFrame:
+    """Each account's outliers as digest lines, with their number, the largest amount first.
 
-    Every outlier of the account is listed, so an account's digest grows with
-    their number.
+    Outliers are sorted over all tasks together, and each gets its place in its
+    task plus what earlier tasks hold of its account.  So the outliers of one
+    account may spread over any number of tasks.
+    """
+    line = _values(F.col("date"), money(F.col("amount")), F.col("category"), F.col("description"))
+    order = ["account_id", F.desc("amount"), "txn_id", "loaded_at", "line"]
+    spread = a.anomalies.withColumn("line", line).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Where a row lies can only be read once the rows stay where they are.
+    ensure_checkpoint_dir(spread.sparkSession)
+    placed = spread.select("account_id", "line", F.monotonically_increasing_id().alias("at")).checkpoint()
+    task = F.shiftright("at", 33)
+    parts = placed.groupBy("account_id", task.alias("task")).agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    earlier = Window.partitionBy("account_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("account_id", "task", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    joined = placed.withColumn("task", task).join(parts, ["account_id", "task"])
+    return joined.select("account_id", (F.col("at") - F.col("first") + F.col("before") + 1).alias("number"), "line")
+
+
+def expense_digest_lines(a: Analysis) -> DataFrame:
+    """The expense digest as a table of lines: ``account_id, line_no, line``.
+
+    Joined by ``line_no``, an account's lines are its digest.  An account with
+    very many outliers has as many lines, but no single row or task that holds
+    them all.
     """
     largest_first = [-F.col("total"), F.col("category")]
     purchase = [F.col("date"), money(F.col("amount")), F.col("category"), F.col("description")]
-    outliers = a.anomalies.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("n_outliers"),
-        _sorted_lines([-F.col("amount"), F.col("txn_id"), F.col("loaded_at")], _values(*purchase)).alias("outliers"),
-    )
+    outliers = _numbered_outliers(a)
     tables = [
         _rows(sp.spending_summary(a.totals), largest_first, "categories", F.col("category"), money(F.col("total")),
               F.col("transactions"), money(F.col("avg_per_transaction"))),
         _rows(a.monthly, [F.col("month")], "months", _ym(F.col("month")), money(F.col("total"))),
         _rows(sp.category_breakdown(a.totals), largest_first, "shares", F.col("category"), _num(F.col("pct"))),
         _rows(sp.top_transactions(a.ledger, 5), [F.col("rank")], "largest", F.col("rank"), *purchase),
-        outliers,
+        outliers.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_outliers")),
     ]
-    return _digest(a.overview, tables, [
+    head = _digest(a.overview, tables, [
         _fact("dates", F.col("first_date"), F.col("last_date")),
         _fact("spent, months", money(F.col("total_spent")), F.col("n_months")),
         _fact("spent per month", money(F.col("avg_monthly"))),
@@ -305,8 +325,20 @@ def expense_digest(a: Analysis) -> DataFrame:
         _table("shares", "category; percent", "shares"),
         _table("largest purchases", "rank; date; amount; category; text", "largest"),
         _fact("outliers", F.coalesce("n_outliers", F.lit(0))),
-        _table("outliers", "date; amount; category; text", "outliers"),
+        F.concat(F.lit("[outliers: date; amount; category; text]"), F.when(F.col("n_outliers").isNull(), "\n(none)").otherwise("")),
     ])
+    return head.select("account_id", F.lit(0).cast("long").alias("line_no"), F.col("digest").alias("line")).unionByName(
+        outliers.select("account_id", F.col("number").alias("line_no"), "line")
+    )
+
+
+def expense_digest(a: Analysis) -> DataFrame:
+    """Per ledger account, the expense facts a writer needs, as one text.
+
+    Every outlier of the account is listed, so an account's text grows with
+    their number; ``expense_digest_lines`` gives the same lines one by one.
+    """
+    return expense_digest_lines(a).groupBy("account_id").agg(_sorted_lines([F.col("line_no")], F.col("line")).alias("digest"))
 
 
 def _goals(a: Analysis) -> DataFrame:

@@ -408,6 +408,12 @@ def expense_digest(spark: SparkSession, folder: str) -> DataFrame:
     return rep.expense_digest(_analysis(spark, folder, False, shared=True))
 
 
+def expense_digest_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The expense digests line by line, published as a table."""
+    lines = rep.expense_digest_lines(_analysis(spark, folder, False, shared=True))
+    return TableStore.for_session(spark).publish(lines, "expense_digest_lines")
+
+
 def budget_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Per budgeted account, the budget facts as one text block."""
     return rep.budget_digest(_analysis(spark, folder, shared=True))

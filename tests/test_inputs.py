@@ -80,3 +80,27 @@ def test_spending_exactly_on_a_budget_line_is_not_over(spark):
     a = Analysis(spark.createDataFrame(spent, LEDGER_SCHEMA), spark.createDataFrame(profiles, PROFILES_SCHEMA))
     rows = a.vs_actual.where("category = 'Food & Dining'").collect()
     assert {r["account_id"]: r["over_budget"] for r in rows} == {1: False, 2: True}
+
+
+def test_digest_lines_joined_in_order_are_the_digest(spark):
+    from datetime import date, datetime
+    from decimal import Decimal
+
+    at = datetime(2025, 3, 1)
+    # Made-up purchases: most of them small, every fifth an outlier, some alike in every value.
+    rows = [(i // 2, i % 3, date(2025, 1 + i % 2, 5), Decimal(900 + i % 7 if i % 5 == 0 else i % 9), "Shopping", f"shop {i % 4}\nline two", at) for i in range(600)]
+    rows.append((9999, 77, date(2025, 1, 1), Decimal(5), "Housing", "no outlier", at))
+    analysis = Analysis(spark.createDataFrame(rows, LEDGER_SCHEMA))
+    lines: dict = {}
+    for r in reports.expense_digest_lines(analysis).collect():
+        lines.setdefault(r["account_id"], []).append((r["line_no"], r["line"]))
+    digests = {r["account_id"]: r["digest"] for r in reports.expense_digest(analysis).collect()}
+    outliers = analysis.anomalies.groupBy("account_id").count().collect()
+    assert sum(r["count"] for r in outliers) > 50
+    for account, numbered in lines.items():
+        assert sorted(n for n, _ in numbered) == list(range(len(numbered)))
+        assert "\n".join(line for _, line in sorted(numbered)) == digests[account]
+        amounts = [float(line.split("; ")[1].strip("$").replace(",", "")) for n, line in sorted(numbered) if n]
+        assert amounts == sorted(amounts, reverse=True)
+    assert {r["account_id"]: r["count"] for r in outliers} == {a: len(n) - 1 for a, n in lines.items() if len(n) > 1}
+    assert digests[77].endswith("(none)")
