@@ -66,9 +66,9 @@ class Vocabulary:
         self.pieces = {number: piece for piece, number in self.ids.items()}
         self.whole_words = not any(re.search("[^ ] ", piece) for piece in self.ids)
         self.halves = WordCache(lambda piece: self._merged(piece, 2))
-        self.apart = WordCache(self._stay_apart, 200_000 + self.cached_words // 2)
+        self.apart = WordCache(self._stay_apart, self.cached_words * 5 // 6)
         self.words = WordCache(lambda word: self._packed(self._search_word(" " + word)), self.cached_words)
-        self.begins = WordCache(self._begin, 100_000)
+        self.begins = WordCache(self._begin, self.cached_words // 6)
 
     def _merged(self, text: str, parts_left: int = 1) -> list[str]:
         """``text`` merged in rank order, the leftmost of equal ranks first, down to ``parts_left`` parts at least."""
@@ -135,7 +135,7 @@ class Vocabulary:
                 done = common
         yield from self._path(reached, done, len(text))
 
-    def _extend(self, text: str, begin: int, starts: list[int], last: list[int | None]) -> None:
+    def _extend(self, text: str, begin: int, starts: list[int], last: list[int]) -> None:
         """Go on with the search of a merging vocabulary from the boundary ``begin`` to the end of a short text."""
         piece_at, apart = self.ids.get, self.apart
         for end in range(begin + 1, len(text) + 1):
@@ -146,15 +146,15 @@ class Vocabulary:
             while True:
                 if piece is not None:
                     before = last[start]
-                    if before is None or before < 0 or piece < 0 or apart[before, piece]:
+                    if before < 0 or piece < 0 or apart[before, piece]:
                         break
                 start -= 1
                 piece = piece_at(text[start:end])
             starts.append(start)
             last.append(piece)
 
-    def _begin(self, text: str) -> tuple[list[int], list[int | None]]:
-        starts, last = self.begins[text[:-1]] if len(text) > 1 else ([0], [None])
+    def _begin(self, text: str) -> tuple[list[int], list[int]]:
+        starts, last = self.begins[text[:-1]] if len(text) > 1 else ([0], [-1])
         starts, last = starts.copy(), last.copy()
         self._extend(text, len(text) - 1, starts, last)
         return starts, last
@@ -296,7 +296,8 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "ids", text: str = "text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(model)
         for batch in batches:
-            texts = [vocabulary.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch.column(ids)]
+            with _collection_paused():
+                texts = [vocabulary.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch.column(ids)]
             yield _replaced(batch, text, pa.array(texts, pa.string()))
 
     return encoded.mapInArrow(run, _with_column(encoded, text, T.StringType()))
