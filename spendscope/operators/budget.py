@@ -186,8 +186,8 @@ def overspend_threshold(income_col, policy: Policy = DEFAULT_POLICY):
     return _exact_threshold(income_col, policy).cast("double")
 
 
-def overspending_categories(variance: DataFrame, eligible: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Categories whose excess is strictly above the threshold, ranked by excess, then name."""
+def exact_overspending(variance: DataFrame, eligible: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Overspent categories with their excess also as the exact ``over`` of ``exact_variance``."""
     income = eligible.select("account_id", "monthly_income")
     limit = _exact_threshold(F.col("monthly_income"), policy) * 3 * F.col("n_months")
     over = variance.join(income, "account_id").where(F.col("over") > limit)
@@ -200,6 +200,64 @@ def overspending_categories(variance: DataFrame, eligible: DataFrame, policy: Po
         F.col("delta").alias("excess"),
         overspend_threshold(F.col("monthly_income"), policy).alias("threshold"),
         F.row_number().over(order).alias("rank"),
+        "over",
+    )
+
+
+def overspending_categories(overspending: DataFrame) -> DataFrame:
+    """Categories whose excess is strictly above the threshold, ranked by excess, then name."""
+    return overspending.drop("over")
+
+
+def savings_plan(
+    overspending: DataFrame, monthly: DataFrame, eligible: DataFrame, allocations: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Which overspent categories to cut, and by how much, until the savings line is met.
+
+    Takes exact overspending and exact allocations.  Categories are cut in the
+    order of their excess, the last one only by what is still missing; savings
+    themselves are never cut.  Accounts on target, or with nothing to cut, have
+    no rows.  All comparisons are made on exact sums over the account's months,
+    times three, like ``over``.
+    """
+    spent = monthly.groupBy("account_id").agg(F.sum("total").cast(_EXACT).alias("spent"))
+    line = allocations.where(F.col("category") == policy.savings_category).select("account_id", "thrice")
+    saved = ((F.col("monthly_income") * F.col("n_months") - F.col("spent")) * 3).cast(_EXACT)
+    missing = (
+        eligible.join(spent, "account_id")
+        .join(line, "account_id")
+        .select(
+            "account_id",
+            (F.col("n_months") * 3.0).alias("unit"),
+            saved.alias("saved"),
+            ((F.col("thrice") * F.col("n_months")).cast(_EXACT) - saved).cast(_EXACT).alias("gap"),
+            (F.col("avg_monthly") * float(policy.emergency_months)).alias("fund"),
+        )
+        .where(F.col("gap") > 0)
+    )
+    by_rank = Window.partitionBy("account_id").orderBy("rank")
+    earlier = F.sum("over").over(by_rank.rowsBetween(Window.unboundedPreceding, -1))
+    steps = (
+        overspending.where(F.col("category") != policy.savings_category)
+        .withColumn("before", F.coalesce(earlier, F.lit(0)).cast(_EXACT))
+        .withColumn("step", F.row_number().over(by_rank))
+        .join(missing, "account_id")
+        .where(F.col("before") < F.col("gap"))
+        .withColumn("exact_cut", F.least(F.col("over"), (F.col("gap") - F.col("before")).cast(_EXACT)))
+        .withColumn("cut", F.col("exact_cut").cast("double") / F.col("unit"))
+        .withColumn("after", (F.col("before") + F.col("exact_cut")).cast(_EXACT))
+        .withColumn("savings_after", (F.col("saved") + F.col("after")).cast("double") / F.col("unit"))
+    )
+    whole = F.col("exact_cut") == F.col("over")
+    return steps.select(
+        "account_id",
+        "step",
+        "category",
+        "cut",
+        F.when(whole, F.col("recommended")).otherwise(F.col("monthly_actual") - F.col("cut")).alias("monthly_limit"),
+        "savings_after",
+        ((F.col("gap") - F.col("after")).cast("double") / F.col("unit")).alias("gap_left"),
+        F.when(F.col("savings_after") > 0, F.col("fund") / F.col("savings_after")).alias("months_to_fund"),
     )
 
 

@@ -60,8 +60,10 @@ class RuleIndex:
         matched = likely.where(F.col("text").contains(F.col("keyword")))
         return matched.groupBy("text").agg(F.array_sort(F.collect_list(rule)).alias("rules"))
 
-    def label(self, rows: DataFrame, out: str = "predicted_category") -> DataFrame:
-        """``rows`` with the category that the rules give to each ``description`` and ``amount``."""
+    def _with_rule(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``_rule``, the first rule that matches, or null."""
+        if not self.lengths:
+            return rows.withColumn("_rule", F.lit(None).cast("struct<category: string>"))
         keyed = rows.withColumn("_text", F.lower("description"))
         texts = keyed.where(F.col("_text").isNotNull()).select(F.col("_text").alias("text")).distinct()
         found = self.matches(texts).withColumnsRenamed({"text": "_text", "rules": "_rules"})
@@ -71,11 +73,17 @@ class RuleIndex:
             low, high = rule["min_amount"], rule["max_amount"]
             return (low.isNull() | (amount >= low)) & (high.isNull() | (amount <= high))
 
-        if not self.lengths:
-            return rows.withColumn(out, F.lit(FALLBACK_CATEGORY))
-        first = F.get(F.filter("_rules", within), F.lit(0))["category"]
-        labelled = keyed.join(found, "_text", "left").withColumn(out, F.coalesce(first, F.lit(FALLBACK_CATEGORY)))
-        return labelled.drop("_text", "_rules")
+        first = F.get(F.filter("_rules", within), F.lit(0))
+        return keyed.join(found, "_text", "left").withColumn("_rule", first).drop("_text", "_rules")
+
+    def label(self, rows: DataFrame, out: str = "predicted_category") -> DataFrame:
+        """``rows`` with the category that the rules give to each ``description`` and ``amount``."""
+        category = F.coalesce(F.col("_rule")["category"], F.lit(FALLBACK_CATEGORY))
+        return self._with_rule(rows).withColumn(out, category).drop("_rule")
+
+    def unmatched(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that no rule matches."""
+        return self._with_rule(rows).where(F.col("_rule").isNull()).drop("_rule")
 
 
 def categorize_transactions(ledger: DataFrame, rules: DataFrame) -> DataFrame:

@@ -36,6 +36,11 @@ def quarantined(current: DataFrame) -> DataFrame:
     return current.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def usable(current: DataFrame) -> DataFrame:
+    """Current transactions that can be analysed."""
+    return current.where(defect(F.col("date"), F.col("amount"), F.col("loaded_at")).isNull())
+
+
 def clean_ledger(current: DataFrame, rules: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Usable current transactions under one of the standard categories.
 
@@ -43,8 +48,7 @@ def clean_ledger(current: DataFrame, rules: DataFrame, policy: Policy = DEFAULT_
     Transactions with another label or none are labelled by the rules, from
     their description and amount; only those are matched against them.
     """
-    usable = current.where(defect(F.col("date"), F.col("amount"), F.col("loaded_at")).isNull())
-    known = usable.withColumn("given_category", F.col("category")).withColumn("category", standard_category(F.col("category"), policy))
+    known = usable(current).withColumn("given_category", F.col("category")).withColumn("category", standard_category(F.col("category"), policy))
     by_rule = RuleIndex(rules).label(known.where(F.col("category").isNull()).drop("category"), "category")
     columns = ["txn_id", "account_id", "date", "amount", "category", "given_category", "description", "loaded_at"]
     return known.where(F.col("category").isNotNull()).select(*columns).unionByName(by_rule.select(*columns))

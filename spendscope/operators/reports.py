@@ -217,6 +217,13 @@ def executive_report(a: Analysis, insights: DataFrame | None = None) -> DataFram
     return base.select("account_id", F.concat_ws("\n", *lines).alias("report"))
 
 
+def changed_reports(previous: DataFrame, reports: DataFrame) -> DataFrame:
+    """The ``reports`` that differ from the account's previous one in any character, or have none."""
+    old = previous.select("account_id", F.col("report").alias("previous_report"))
+    differs = ~F.col("report").eqNullSafe(F.col("previous_report"))
+    return reports.join(old, "account_id", "left").where(differs).select("account_id", "previous_report", "report")
+
+
 def question_context(a: Analysis, questions: DataFrame) -> DataFrame:
     """Each chat question with its account's seven facts, or a fixed notice without an analysis."""
     top = sp.top_categories(a.totals, 3)

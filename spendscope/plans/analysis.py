@@ -108,9 +108,17 @@ class Analysis:
     def savings(self) -> DataFrame:
         return bud.savings_metrics(self.eligible)
 
+    @cached_property
+    def exact_overspending(self) -> DataFrame:
+        return bud.exact_overspending(self.exact_variance, self.eligible, self.policy)
+
     @cached_property
     def overspending(self) -> DataFrame:
-        return bud.overspending_categories(self.exact_variance, self.eligible, self.policy)
+        return bud.overspending_categories(self.exact_overspending)
+
+    @cached_property
+    def savings_plan(self) -> DataFrame:
+        return bud.savings_plan(self.exact_overspending, self.monthly, self.eligible, self.exact_allocations, self.policy)
 
     @cached_property
     def investments(self) -> DataFrame:

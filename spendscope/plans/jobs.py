@@ -19,10 +19,12 @@ from spendscope.operators import categorize as cat
 from spendscope.operators import cleaning
 from spendscope.operators import classifier as clf
 from spendscope.operators import forecast as fc
+from spendscope.operators import habits
 from spendscope.operators import ledger as led
 from spendscope.operators import patterns
 from spendscope.operators import reconcile
 from spendscope.operators import reports as rep
+from spendscope.operators import rule_learning
 from spendscope.operators import spending as sp
 from spendscope.plans import ingest
 from spendscope.plans.analysis import Analysis
@@ -159,6 +161,11 @@ def overspending_categories(spark: SparkSession, folder: str) -> DataFrame:
     return _analysis(spark, folder).overspending
 
 
+def savings_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account below its savings line, the categories to cut, by how much, and how soon its emergency fund is full."""
+    return _analysis(spark, folder).savings_plan
+
+
 def investment_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Per budgeted account, 70% of positive savings split over the risk's portfolio."""
     return _analysis(spark, folder).investments
@@ -266,6 +273,17 @@ def overspending_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.overspending_outlook(a.profiles, a.allocations, fc.category_forecast(a.totals), a.forecast)
 
 
+def recurring_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's monthly bills and subscriptions, what they have cost, and which are still running."""
+    return habits.recurring_payments(cleaning.usable(led.dedupe_ledger(read_ledger(spark, folder))))
+
+
+def spending_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Months of unusually high spending, split among the categories behind them."""
+    a = _analysis(spark, folder, False)
+    return habits.spending_spikes(a.totals, a.monthly, a.policy)
+
+
 # -- ledger hygiene and categories -------------------------------------------
 
 
@@ -299,6 +317,12 @@ def categorize_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore.for_session(spark).publish(labels, "transaction_labels")
 
 
+def rule_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that would make new rules, with the category people give where no rule matches yet."""
+    labels = rule_learning.unruled_labels(led.dedupe_ledger(read_ledger(spark, folder)), read_rules(spark, folder))
+    return rule_learning.rule_candidates(TableStore.for_session(spark).publish(labels, "unruled_labels"))
+
+
 # -- uploaded expense files --------------------------------------------------
 
 
@@ -441,6 +465,32 @@ def export_reports(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_reports(spark, path)
 
 
+def refresh_reports(spark: SparkSession, folder: str, last_run: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Bring exported executive reports up to date with what was delivered since ``last_run``; lists old and new text.
+
+    The export holds the reports as of ``last_run``.  Only accounts with later
+    deliveries are analysed again, and only reports that differ are written, to
+    files of their own beside the earlier ones; ``report_files.newest_reports``
+    reads both.  Each step publishes whole folders, so a rerun after a stop
+    gives the same files.
+    """
+    store = TableStore.for_session(spark)
+    ledger, profiles = read_ledger(spark, folder), read_profiles(spark, folder)
+    known = F.col("loaded_at") < F.lit(last_run).cast("timestamp_ntz")
+
+    def reports_of(rows: DataFrame, name: str) -> DataFrame:
+        totals = store.publish(sp.account_month_category_totals(rows), name)
+        return rep.executive_report(Analysis(rows, profiles, totals=totals))
+
+    before = reports_of(ledger.where(known), "totals_at_last_run")
+    exported = store.publish_with("report_export", lambda path: files.write_reports(before, path))
+    touched = ledger.where(~known).select("account_id").distinct()
+    now = reports_of(ledger.join(touched, "account_id", "left_semi"), "totals_of_touched_accounts")
+    changed = store.publish(rep.changed_reports(files.read_reports(spark, exported), now), "changed_reports")
+    store.publish_with("report_updates", lambda path: files.write_reports(changed, path))
+    return changed
+
+
 def question_context(spark: SparkSession, folder: str) -> DataFrame:
     """Each chat question with its account's seven facts, or a notice without an analysis."""
     return rep.question_context(_analysis(spark, folder, shared=True), read_questions(spark, folder))

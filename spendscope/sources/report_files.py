@@ -26,3 +26,9 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_extract("piece", pattern, 1).cast("bigint").alias("account_id"),
         F.regexp_extract("piece", pattern, 2).alias("report"),
     )
+
+
+def newest_reports(spark: SparkSession, exported: str, updates: str) -> DataFrame:
+    """The reports of an export with those of a later folder of updates in their place or added."""
+    later = read_reports(spark, updates)
+    return read_reports(spark, exported).join(later, "account_id", "left_anti").unionByName(later)
