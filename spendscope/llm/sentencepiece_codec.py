@@ -40,6 +40,7 @@ SHARED_BEGIN = 6  # characters after which the search's state is remembered for
 
 SPACE_MARK = "▁"  # stands for a space in the pieces of a model file
 UNKNOWN_PENALTY = 10.0  # below the lowest score of a unigram vocabulary
+NEVER = -math.inf  # below the rank of every merge
 WORDS = re.compile(r" *[^ ]+| +")
 UNKNOWN_TEXT = " ⁇ "
 
@@ -65,7 +66,7 @@ class Vocabulary:
         self.lowest = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.pieces = {number: piece for piece, number in self.ids.items()}
         self.whole_words = not any(re.search("[^ ] ", piece) for piece in self.ids)
-        self.halves = WordCache(lambda piece: self._merged(piece, 2))
+        self.made = WordCache(self._last_merge)
         self.apart = WordCache(self._stay_apart, self.cached_words * 5 // 6)
         self.words = WordCache(lambda word: self._packed(self._search_word(" " + word)), self.cached_words)
         self.begins = WordCache(self._begin, self.cached_words // 6)
@@ -81,6 +82,13 @@ class Vocabulary:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def _last_merge(self, piece: str) -> tuple[float, str, str]:
+        """Rank of the merge that makes ``piece``, and the two parts it joins; a single character is never made."""
+        if len(piece) == 1:
+            return NEVER, "", ""
+        first, second = self._merged(piece, 2)[:2]
+        return -self.scores[self.ids[piece]], first, second
+
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
         """Whether merging leaves the border between two neighbouring pieces alone.
 
@@ -89,20 +97,25 @@ class Vocabulary:
         just taken back, merging would have crossed the border.  Of merges with
         equal ranks the leftmost comes first.
         """
-        left, right = (self.pieces[n] for n in pair)
-        taken_back = (math.inf, 0)
+        left, right = self.pieces[pair[0]], self.pieces[pair[1]]
+        made, piece_at, scores = self.made, self.ids.get, self.scores
+        left_rank, _, left_end = made[left]
+        right_rank, right_begin, _ = made[right]
+        taken_back, on_the_right = math.inf, False
         while True:
-            across = self.ids.get(left + right)
-            if across is not None and (-self.scores[across], 1) < taken_back:
-                return False
-            made = [(-self.scores[self.ids[part]], place) for part, place in ((left, 0), (right, 2)) if len(part) > 1]
-            if not made:
-                return True
-            taken_back = max(made)
-            if taken_back[1] == 0:
-                left = self.halves[left][1]
+            across = piece_at(left + right)
+            if across is not None:
+                rank = -scores[across]
+                if rank < taken_back or (rank == taken_back and on_the_right):
+                    return False
+            if left_rank > right_rank:
+                taken_back, on_the_right, left = left_rank, False, left_end
+                left_rank, _, left_end = made[left]
+            elif right_rank > NEVER:
+                taken_back, on_the_right, right = right_rank, True, right_begin
+                right_rank, right_begin, _ = made[right]
             else:
-                right = self.halves[right][0]
+                return True
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of ``text``; a character without a piece is given as -1 minus its code point."""
