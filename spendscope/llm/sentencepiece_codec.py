@@ -65,6 +65,7 @@ class Vocabulary:
         self.longest = max(map(len, self.ids), default=1)
         self.lowest = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.pieces = {number: piece for piece, number in self.ids.items()}
+        self.lengths = {number: len(piece) for piece, number in self.ids.items()}
         self.whole_words = not any(re.search("[^ ] ", piece) for piece in self.ids)
         self.made = WordCache(self._last_merge)
         self.apart = WordCache(self._stay_apart, self.cached_words * 5 // 6)
@@ -148,44 +149,48 @@ class Vocabulary:
                 done = common
         yield from self._path(reached, done, len(text))
 
-    def _extend(self, text: str, begin: int, starts: list[int], last: list[int]) -> None:
-        """Go on with the search of a merging vocabulary from the boundary ``begin`` to the end of a short text."""
+    def _extend(self, text: str, begin: int, last: list[int]) -> None:
+        """Go on with the search of a merging vocabulary from the boundary ``begin`` to the end of a short text.
+
+        ``last`` holds the best last piece at each boundary; its length gives the boundary before.
+        """
         piece_at, apart = self.ids.get, self.apart
-        for end in range(begin + 1, len(text) + 1):
-            start = end - 1
-            piece = piece_at(text[start:end])
+        for start in range(begin, len(text)):
+            end = start + 1
+            piece = piece_at(text[start])
             if piece is None:
-                piece = -1 - ord(text[start])
-            while True:
-                if piece is not None:
-                    before = last[start]
-                    if before < 0 or piece < 0 or apart[before, piece]:
-                        break
+                last.append(-1 - ord(text[start]))
+                continue
+            before = last[start]
+            while before >= 0 and not apart[before, piece]:
                 start -= 1
                 piece = piece_at(text[start:end])
-            starts.append(start)
+                while piece is None:
+                    start -= 1
+                    piece = piece_at(text[start:end])
+                before = last[start]
             last.append(piece)
 
-    def _begin(self, text: str) -> tuple[list[int], list[int]]:
-        starts, last = self.begins[text[:-1]] if len(text) > 1 else ([0], [-1])
-        starts, last = starts.copy(), last.copy()
-        self._extend(text, len(text) - 1, starts, last)
-        return starts, last
+    def _begin(self, text: str) -> list[int]:
+        last = self.begins[text[:-1]].copy() if len(text) > 1 else [-1]
+        self._extend(text, len(text) - 1, last)
+        return last
 
     def _search_word(self, text: str) -> list[int]:
         """Like ``search``; short words that begin alike go on from the state that the first of them reached there."""
         if not self.merges or len(text) > 4 * self.longest:
             return list(self.search(text))
-        begin = text[:SHARED_BEGIN]
-        starts, last = self.begins[begin]
-        if len(text) > len(begin):
-            starts, last = starts.copy(), last.copy()
-            self._extend(text, len(begin), starts, last)
-        path, end = [], len(text)
+        last = self.begins[text[:SHARED_BEGIN]]
+        if len(text) > SHARED_BEGIN:
+            last = last.copy()
+            self._extend(text, SHARED_BEGIN, last)
+        path, end, lengths = [], len(text), self.lengths
         while end:
-            path.append(last[end])
-            end = starts[end]
-        return path[::-1]
+            piece = last[end]
+            path.append(piece)
+            end -= lengths[piece] if piece >= 0 else 1
+        path.reverse()
+        return path
 
     @staticmethod
     def _common_boundary(reached: dict, first: int, last: int) -> int:
