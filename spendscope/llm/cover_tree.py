@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAF = 128
+TILE = 1024  # queries and data rows multiplied at once; a node without children may hold a whole block
 DATA_ROWS, QUERY_ROWS = 16_384, 16_384  # of a block, about
 
 
@@ -93,6 +94,15 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_id
     def bound(q: Node, d: Node) -> float:
         return float(q.centre @ d.centre) + q.radius * d.length + d.radius * q.length + q.radius * d.radius + 1e-6
 
+    def compare(some: slice, others: slice) -> None:
+        scores = np.rint(queries[some] @ data[others].T).astype(np.int64) * n + tie[others]
+        scores[query_ids[some, None] == data_ids[others]] = nothing
+        both = np.hstack([best[some], scores])
+        both.partition(both.shape[1] - k, axis=1)
+        kept = both[:, -k:]
+        kept.sort(axis=1)
+        best[some] = kept
+
     def visit(q: Node, d: Node, most: float) -> None:
         if most < best[q.start : q.end, 0].min() // n:
             return
@@ -101,13 +111,9 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_id
         elif d.children:
             pairs = [(bound(q, c), q, c) for c in d.children]
         else:
-            scores = np.rint(queries[q.start : q.end] @ data[d.start : d.end].T).astype(np.int64) * n + tie[d.start : d.end]
-            scores[query_ids[q.start : q.end, None] == data_ids[d.start : d.end]] = nothing
-            both = np.hstack([best[q.start : q.end], scores])
-            both.partition(both.shape[1] - k, axis=1)
-            kept = both[:, -k:]
-            kept.sort(axis=1)
-            best[q.start : q.end] = kept
+            for at in range(q.start, q.end, TILE):
+                for start in range(d.start, d.end, TILE):
+                    compare(slice(at, min(at + TILE, q.end)), slice(start, min(start + TILE, d.end)))
             return
         for most_, a, b in sorted(pairs, key=lambda p: -p[0]):
             visit(a, b, most_)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -127,6 +128,16 @@ def test_top_k_equals_brute_force(shape):
         assert got[ids[i]] == best
 
 
+def test_top_k_memory_is_bounded_without_clusters():
+    data = np.random.default_rng(4).integers(-9, 10, (6000, 64)).astype(float)
+    tracemalloc.start()
+    found = cover_tree.search(data, np.arange(6000), data, np.arange(6000), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 6000 * 5
+    assert peak < 100e6  # all products at once take 288 MB
+
+
 def test_top_k_odd_rows(spark):
     rows = [(0, [1, 2]), (0, [1, 2]), (1, [3, 1]), (2, None), (3, [None, 1]), (None, [9, 9]), (4, [5]), (5, [0, 0])]
     found = cover_tree.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") == 0, 5)
