@@ -3,6 +3,7 @@
 import tempfile
 
 from spendscope.operators.budget import goal_aware_allocations
+from spendscope.sources import uploads as upl
 from spendscope.sources.tables import PROFILES_SCHEMA, read_profiles
 
 
@@ -16,3 +17,12 @@ def test_budget_lines_are_not_broadcast(spark):
     lines = goal_aware_allocations(read_profiles(spark, folder))
     plan = _plan(spark.range(10).withColumnRenamed("id", "account_id").join(lines, "account_id"))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_uploaded_rows_are_not_broadcast(spark):
+    parsed = spark.range(3).selectExpr(
+        "id AS upload_id", "id AS line_no", "id AS account_id", "timestamp_ntz'2026-01-01' AS uploaded_at",
+        "date'2026-01-01' AS date", "1.00 AS amount", "'Housing' AS category", "'rent' AS description", "true AS is_valid",
+    )
+    plan = _plan(upl.latest_rows(parsed, parsed))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
