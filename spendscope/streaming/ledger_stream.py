@@ -130,9 +130,14 @@ class BatchTable:
 
 
 def latest_per_txn(rows: DataFrame) -> DataFrame:
-    """One row per transaction: that with the greatest ``loaded_at``."""
+    """One row per transaction: that with the greatest ``loaded_at``.
+
+    Rows are dealt by transaction before they are grouped.  Most transactions
+    have one row, so combining them first would only sort each task's whole
+    share of the files in memory.
+    """
     others = [c for c in rows.columns if c != "txn_id"]
-    latest = rows.groupBy("txn_id").agg(F.max_by(F.struct(*others), "loaded_at").alias("row"))
+    latest = rows.repartition("txn_id").groupBy("txn_id").agg(F.max_by(F.struct(*others), "loaded_at").alias("row"))
     return latest.select("txn_id", *[F.col(f"row.{c}").alias(c) for c in others])
 
 

@@ -3,9 +3,10 @@
 import pytest
 
 from spendscope.operators.ledger import dedupe_ledger, ledger_quality_checks
+from spendscope.streaming.ledger_stream import latest_per_txn
 
 
-@pytest.mark.parametrize("operator", [dedupe_ledger, ledger_quality_checks])
+@pytest.mark.parametrize("operator", [dedupe_ledger, ledger_quality_checks, latest_per_txn])
 def test_nothing_is_grouped_before_the_first_shuffle(spark, operator):
     ledger = spark.range(3).selectExpr(
         "id AS txn_id", "id AS account_id", "date'2026-01-01' AS date", "1.00 AS amount", "'Housing' AS category",
