@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 REQUIRED_COLUMNS = ("amount", "category", "date", "description")
 
+# Rows per written file.  Quoted fields may hold line breaks, so a file can only be read whole, by one task.
+ROWS_PER_FILE = 500_000
+
 _DATE_RE = r"^\d{4}-\d{2}-\d{2}\z"
 _AMOUNT_RE = r"^-?\d+(\.\d+)?\z"
 
@@ -100,5 +103,6 @@ def write_expense_csv(ledger: DataFrame, path: str, columns=("date", "amount", "
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )

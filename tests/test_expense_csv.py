@@ -33,6 +33,14 @@ def test_round_trip_of_the_ledger(spark, sf0001):
     assert original.exceptAll(back.select(*cols)).count() == 0
 
 
+def test_written_files_stay_small_enough_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr(csvsrc, "ROWS_PER_FILE", 10)
+    folder = os.path.join(tempfile.mkdtemp(prefix="spendscope-csv-"), "out")
+    csvsrc.write_expense_csv(spark.range(0, 35, 1, 1).withColumnRenamed("id", "txn_id"), folder, ("txn_id",))
+    assert len([name for name in os.listdir(folder) if name.endswith(".csv")]) == 4
+    assert csvsrc.read_expense_csv(spark, folder).count() == 35
+
+
 def test_reordered_header_blanks_and_rounding(spark):
     # Made-up expense file for this test.
     folder = _write('category,description,notes,date,amount\nFood,"Cafe, ""the"" best",x,2025-02-03, 12.345 \nRent,,y,,\n')
