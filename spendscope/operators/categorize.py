@@ -27,14 +27,21 @@ RUN_LENGTH = 4  # characters of an index entry; a shorter keyword is an entry it
 BROADCAST_RULES = 500_000
 
 
-def _runs(text: Column, length: Column | int) -> Column:
-    """All substrings of ``text`` with ``length`` characters."""
-    length = F.lit(length) if isinstance(length, int) else length
+def _runs(text: Column, length: Column) -> Column:
+    """All substrings of a short ``text`` with ``length`` characters."""
     last = F.length(text) - length + 1
     runs = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.substring(text, i, length))
     return F.when(last >= 1, runs).otherwise(F.array().cast("array<string>"))
 
 
+def _runs_of_any(text: Column, length: int) -> Column:
+    """All substrings of ``text`` with ``length`` characters, in time in proportion to its length.
+
+    Taking them one by one counts characters from the start of the text each time.
+    """
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), F.lit(1))
+
+
 class RuleIndex:
     """A rule table filed by character runs, ready to label any number of batches."""
 
@@ -54,7 +61,7 @@ class RuleIndex:
         """For each lower-cased ``text`` with a match, its rules in order of priority."""
         if not self.lengths:
             return texts.select("text", F.array(F.struct(F.lit("").alias("category"))).alias("rules")).where("false")
-        runs = F.array_distinct(F.concat(*(_runs(F.col("text"), n) for n in self.lengths)))
+        runs = F.array_distinct(F.concat(*(_runs_of_any(F.col("text"), n) for n in self.lengths)))
         likely = texts.select("text", F.explode(runs).alias("run")).join(self.entries, "run")
         rule = F.struct("priority", "min_amount", "max_amount", "category")
         matched = likely.where(F.col("text").contains(F.col("keyword")))

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 import tempfile
+import time
 from decimal import Decimal
 
 import duckdb
@@ -55,3 +56,11 @@ def test_no_rules(spark):
     rows = spark.createDataFrame([("gas", 1), (None, None)], "description string, amount int")
     labels = RuleIndex(spark.createDataFrame([], RULES_SCHEMA)).label(rows).collect()
     assert [r["predicted_category"] for r in labels] == ["Others", "Others"]
+
+
+def test_labelling_takes_time_in_proportion_to_the_description(spark):
+    rules = spark.createDataFrame([(1, "cinema", None, None, "Entertainment")], RULES_SCHEMA)
+    rows = spark.createDataFrame([("ticket " * 60_000 + "CINEMA", 1)], "description string, amount int")
+    index, start = RuleIndex(rules), time.monotonic()
+    assert [r["predicted_category"] for r in index.label(rows).collect()] == ["Entertainment"]
+    assert time.monotonic() - start < 20  # counting from the start of the text for each place takes minutes
