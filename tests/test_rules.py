@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from spendscope.operators.categorize import RuleIndex, categorize_transactions
+from spendscope.operators.rule_learning import rule_candidates, unruled_labels
 from spendscope.operators.sql import load
 from spendscope.sources.tables import LEDGER_SCHEMA, RULES_SCHEMA
 from tests.oracle import assert_same
@@ -64,3 +65,12 @@ def test_labelling_takes_time_in_proportion_to_the_description(spark):
     index, start = RuleIndex(rules), time.monotonic()
     assert [r["predicted_category"] for r in index.label(rows).collect()] == ["Entertainment"]
     assert time.monotonic() - start < 20  # counting from the start of the text for each place takes minutes
+
+
+def test_words_of_long_descriptions_are_learnt_in_proportionate_time(spark):
+    rules = spark.createDataFrame([(1, "cinema", None, None, "Entertainment")], RULES_SCHEMA)
+    rows = spark.createDataFrame([(1, "Shopping", "Kiosk " * 60_000, 1)], "account_id long, category string, description string, amount int")
+    start = time.monotonic()
+    found = rule_candidates(unruled_labels(rows, rules)).collect()
+    assert [tuple(r) for r in found] == [("kiosk", "Shopping", 1, 1, 1)]
+    assert time.monotonic() - start < 30  # counting from the start of the text for each place takes minutes
