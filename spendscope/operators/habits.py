@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.operators.spending import MONEY
@@ -32,11 +32,16 @@ def recurring_payments(usable: DataFrame) -> DataFrame:
         .agg(F.sum("amount").cast(MONEY).alias("amount"))
     )
     in_order = Window.partitionBy("account_id", "merchant").orderBy("date")
-    gap = F.date_diff("date", F.lag("date").over(in_order))
-    begins = F.when(gap.between(SHORTEST_GAP, LONGEST_GAP), 0).otherwise(1)
+
+    def a_month(earlier: Column | str, later: Column | str) -> Column:
+        return F.coalesce(F.date_diff(later, earlier).between(SHORTEST_GAP, LONGEST_GAP), F.lit(False))
+
     series = (
-        payments.withColumn("begins", begins)
-        .withColumn("series", F.sum("begins").over(in_order))
+        payments.withColumn("follows", a_month(F.lag("date").over(in_order), "date"))
+        .withColumn("followed", a_month("date", F.lead("date").over(in_order)))
+        .withColumn("series", F.sum(F.when(F.col("follows"), 0).otherwise(1)).over(in_order))
+        # Most purchases stand alone; grouping them would take memory for each.
+        .where(F.col("follows") | F.col("followed"))
         .groupBy("account_id", "merchant", "series")
         .agg(
             F.min("date").alias("first_date"),

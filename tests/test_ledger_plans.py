@@ -5,6 +5,7 @@ import re
 import pytest
 
 from spendscope.operators.anomalies import iqr_fences
+from spendscope.operators.habits import recurring_payments
 from spendscope.operators.ledger import dedupe_ledger, ledger_quality_checks
 from spendscope.streaming.ledger_stream import latest_per_txn
 
@@ -25,6 +26,12 @@ def test_quartiles_count_and_deal_amounts_once(spark):
     assert re.search(r"ReusedExchange \[[^\]]*cents#", plan)
 
 
+def test_single_purchases_are_dropped_before_payments_are_grouped_into_series(spark):
+    plan = recurring_payments(_ledger(spark))._jdf.queryExecution().executedPlan().toString()
+    above_windows = plan.split("Window [")[0]
+    assert "Filter" in above_windows[above_windows.rindex("Aggregate") :]
+
+
 @pytest.mark.parametrize("operator", [dedupe_ledger, ledger_quality_checks, latest_per_txn])
 def test_nothing_is_grouped_before_the_first_shuffle(spark, operator):
     ledger = spark.range(3).selectExpr(
